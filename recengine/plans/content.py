@@ -28,7 +28,7 @@ def enriched(spark: SparkSession, data_dir: str, min_users: int = FT.MIN_TAG_USE
 def movie_features_export(spark: SparkSession, data_dir: str, min_users: int = FT.MIN_TAG_USERS,
                           out_root: str | None = None) -> DataFrame:
     """Build and publish the enriched catalogue; log how many movies got tag text."""
-    path = sinks.publish(enriched(spark, data_dir, min_users), output_root(spark, out_root),
+    path = sinks.publish(enriched(spark, data_dir, min_users), output_root(spark, out_root, data_dir),
                          "movies_enriched", sort_within=["movieId"])
     out = spark.read.schema(schemas.ENRICHED_CATALOG_SCHEMA).parquet(path)
     row = out.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("tags_text") != "").alias("t")).first()

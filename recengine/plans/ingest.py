@@ -29,7 +29,7 @@ def _report(spark: SparkSession, root: str, name: str, **counts: int) -> None:
 
 def ingest_ratings(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Validate the ratings log, quarantine bad rows with a reason, publish clean ratings."""
-    root = output_root(spark, out_root)
+    root = output_root(spark, out_root, data_dir)
     raw = inputs.tables(spark, data_dir).ratings()
     q_path = sinks.publish(C.quarantine_ratings(raw), root, "ratings_quarantine")
     path = sinks.publish(C.clean_ratings(raw), root, "clean_ratings")
@@ -44,7 +44,7 @@ INGEST_RATINGS_SQL = with_clean("SELECT * FROM clean_ratings")
 
 def ingest_catalog(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Drop catalogue rows without id or title, keep one row per movie, publish."""
-    root = output_root(spark, out_root)
+    root = output_root(spark, out_root, data_dir)
     raw = inputs.tables(spark, data_dir).catalog()
     path = sinks.publish(C.clean_catalog(raw), root, "clean_catalog", sort_within=["movieId"])
     clean = spark.read.schema(schemas.CATALOG_SCHEMA).parquet(path)
@@ -57,7 +57,7 @@ INGEST_CATALOG_SQL = with_clean("SELECT * FROM clean_catalog")
 
 def ingest_tags(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Normalise tags, drop empty ones and repeats, publish the clean tags."""
-    root = output_root(spark, out_root)
+    root = output_root(spark, out_root, data_dir)
     raw = inputs.tables(spark, data_dir).tags()
     path = sinks.publish(C.clean_tags(raw), root, "clean_tags")
     return spark.read.parquet(path)
@@ -87,7 +87,7 @@ def upsert_ratings(current: DataFrame, batch: DataFrame) -> DataFrame:
 def ratings_upsert_merge(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF,
                          out_root: str | None = None) -> DataFrame:
     """Build the clean table of rows before ``cutoff``, then upsert the later rows."""
-    root = output_root(spark, out_root)
+    root = output_root(spark, out_root, data_dir)
     raw = inputs.tables(spark, data_dir).ratings()
     before = raw.filter(F.col("timestamp") < cutoff)
     batch = raw.filter(F.col("timestamp") >= cutoff)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,10 @@ from recengine.session import checkpoint_root
 log = logging.getLogger("recengine")
 
 
-def output_root(spark: SparkSession, out_root: str | None = None) -> str:
-    """``out_root`` when given, else the ``tables`` folder under the checkpoint root."""
-    return out_root.rstrip("/") if out_root else f"{checkpoint_root(spark)}/tables"
+def output_root(spark: SparkSession, out_root: str | None = None, data_dir: str | None = None) -> str:
+    """``out_root`` when given; else a folder under the checkpoint root that is
+    specific to the input folder, so outputs of different inputs never mix."""
+    if out_root:
+        return out_root.rstrip("/")
+    tag = hashlib.sha1((data_dir or "").rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/tables/{tag}"
