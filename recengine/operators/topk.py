@@ -33,12 +33,15 @@ ROW_SLICE = 128
 RESULT_SCHEMA = "qid long, item long, score double"
 
 
-def _round4(x: np.ndarray) -> np.ndarray:
-    """Round half away from zero to 4 decimals."""
-    return np.sign(x) * np.floor(np.abs(x) * 1e4 + 0.5) / 1e4
+def _round(x: np.ndarray, digits: int | None) -> np.ndarray:
+    """Round half away from zero; ``None`` keeps the exact value."""
+    if digits is None:
+        return x
+    scale = 10.0 ** digits
+    return np.sign(x) * np.floor(np.abs(x) * scale + 0.5) / scale
 
 
-def _local_topk(k: int, positive_only: bool):
+def _local_topk(k: int, positive_only: bool, digits: int | None):
     def run(q: pd.DataFrame, it: pd.DataFrame) -> pd.DataFrame:
         if q.empty or it.empty:
             return pd.DataFrame({"qid": [], "item": [], "score": []})
@@ -85,7 +88,7 @@ def _local_topk(k: int, positive_only: bool):
             allowed[ex_row[es] - lo, ex_col[es]] = False
             if positive_only:
                 allowed &= scores > 0
-            key = _round4(scores)
+            key = _round(scores, digits)
             for r in range(hi - lo):
                 cand = np.nonzero(allowed[r])[0]
                 if cand.size == 0:
@@ -109,14 +112,15 @@ def _local_topk(k: int, positive_only: bool):
 
 def blocked_topk(query_terms: DataFrame, query_exclude: DataFrame, queries: DataFrame,
                  item_terms: DataFrame, items: DataFrame, k: int,
-                 positive_only: bool, query_chunk: int = QUERY_CHUNK,
+                 positive_only: bool, digits: int | None = 4, query_chunk: int = QUERY_CHUNK,
                  item_block: int = ITEM_BLOCK) -> DataFrame:
     """Top-k items per query by sparse dot product.
 
     query_terms (qid, term, w); query_exclude (qid, excl) items a query may not
     return; queries (qid) every query, also those without terms; item_terms
     (item, term, w); items (item) every item, also those without terms.
-    Returns (qid, rank, item, score) with rank 1..k.
+    Ranking uses the score rounded to ``digits`` decimals (exact when None),
+    then the item id. Returns (qid, rank, item, score) with rank 1..k.
     """
     n_q = queries.count()
     n_i = items.count()
@@ -140,7 +144,8 @@ def blocked_topk(query_terms: DataFrame, query_exclude: DataFrame, queries: Data
     i_rep = i_rows.select(block.alias("block"), every_chunk, "item", "term", "w")
     local = (q_rep.groupBy("chunk", "block")
              .cogroup(i_rep.groupBy("chunk", "block"))
-             .applyInPandas(_local_topk(k, positive_only), RESULT_SCHEMA))
-    w = Window.partitionBy("qid").orderBy(F.round("score", 4).desc(), F.col("item").asc())
+             .applyInPandas(_local_topk(k, positive_only, digits), RESULT_SCHEMA))
+    key = F.col("score") if digits is None else F.round("score", digits)
+    w = Window.partitionBy("qid").orderBy(key.desc(), F.col("item").asc())
     return (local.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("qid", F.col("rank").cast("int"), "item", "score"))
