@@ -110,6 +110,109 @@ def _local_topk(k: int, positive_only: bool, digits: int | None):
     return run
 
 
+def _cosine_topk(k: int, min_common: int, digits: int):
+    """Local top-k users by rating cosine over the query user's movies."""
+    def run(q: pd.DataFrame, it: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"qid": [], "item": [], "n_common": [], "score": []})
+        if q.empty or it.empty:
+            return empty
+        items = np.unique(it["item"].to_numpy(dtype=np.int64))
+        qids = np.unique(q["qid"].to_numpy(dtype=np.int64))
+        qt = q[q["term"].notna()]
+        itt = it[it["term"].notna()]
+        codes, _ = pd.factorize(pd.concat([qt["term"], itt["term"]], ignore_index=True))
+        q_code, i_code = codes[: len(qt)], codes[len(qt):]
+        order = np.argsort(i_code, kind="stable")
+        i_code = i_code[order]
+        i_col = np.searchsorted(items, itt["item"].to_numpy(dtype=np.int64))[order]
+        i_w = itt["w"].to_numpy(dtype=np.float64)[order]
+        q_row = np.searchsorted(qids, qt["qid"].to_numpy(dtype=np.int64))
+        q_w = qt["w"].to_numpy(dtype=np.float64)
+        q_sq = np.bincount(q_row, weights=q_w * q_w, minlength=len(qids))
+        starts = np.searchsorted(i_code, q_code, "left")
+        ends = np.searchsorted(i_code, q_code, "right")
+        n_items = len(items)
+        out_q, out_i, out_n, out_s = [], [], [], []
+        for lo in range(0, len(qids), ROW_SLICE):
+            hi = min(lo + ROW_SLICE, len(qids))
+            sel = (q_row >= lo) & (q_row < hi)
+            cnt = (ends - starts)[sel]
+            total = int(cnt.sum())
+            if not total:
+                continue
+            base = np.repeat(starts[sel], cnt)
+            offs = base + np.arange(total) - np.repeat(np.cumsum(cnt) - cnt, cnt)
+            flat = np.repeat(q_row[sel] - lo, cnt) * n_items + i_col[offs]
+            size = (hi - lo) * n_items
+            iw = i_w[offs]
+            common = np.bincount(flat, minlength=size).reshape(hi - lo, n_items)
+            dot = np.bincount(flat, weights=np.repeat(q_w[sel], cnt) * iw, minlength=size).reshape(hi - lo, n_items)
+            other_sq = np.bincount(flat, weights=iw * iw, minlength=size).reshape(hi - lo, n_items)
+            den = np.sqrt(q_sq[lo:hi])[:, None] * np.sqrt(other_sq)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                cos = np.where(den == 0, 0.0, dot / den)
+            allowed = common >= min_common
+            allowed &= items[None, :] != qids[lo:hi, None]
+            key = _round(cos, digits)
+            for r in range(hi - lo):
+                cand = np.nonzero(allowed[r])[0]
+                if cand.size == 0:
+                    continue
+                kr = key[r, cand]
+                if cand.size > k:
+                    kth = np.partition(kr, cand.size - k)[cand.size - k]
+                    keep = kr >= kth
+                    cand, kr = cand[keep], kr[keep]
+                pick = cand[np.lexsort((items[cand], -kr))[:k]]
+                out_q.append(np.full(pick.size, qids[lo + r], dtype=np.int64))
+                out_i.append(items[pick])
+                out_n.append(common[r, pick].astype(np.int64))
+                out_s.append(cos[r, pick])
+        if not out_q:
+            return empty
+        return pd.DataFrame({"qid": np.concatenate(out_q), "item": np.concatenate(out_i),
+                             "n_common": np.concatenate(out_n), "score": np.concatenate(out_s)})
+
+    return run
+
+
+def _replicate(query_rows: DataFrame, item_rows: DataFrame, n_chunks: int, n_blocks: int):
+    chunk = F.pmod(F.xxhash64("qid"), F.lit(n_chunks)).cast("int")
+    block = F.pmod(F.xxhash64("item"), F.lit(n_blocks)).cast("int")
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block")
+    every_chunk = F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("chunk")
+    q_rep = query_rows.select(chunk.alias("chunk"), every_block, *query_rows.columns)
+    i_rep = item_rows.select(block.alias("block"), every_chunk, *item_rows.columns)
+    return q_rep.groupBy("chunk", "block").cogroup(i_rep.groupBy("chunk", "block"))
+
+
+def blocked_user_cosine(ratings: DataFrame, k: int, min_common: int, digits: int = 4,
+                        query_chunk: int = QUERY_CHUNK, item_block: int = ITEM_BLOCK) -> DataFrame:
+    """For every user, the k most similar other users sharing at least
+    ``min_common`` movies, by cosine over that user's movies.
+
+    ``ratings`` is (userId, movieId, rating), one row per pair. Per pair the
+    task scatter-adds the common-movie count, the dot product and the other
+    user's squared norm over the user's movies, so no pair ever becomes a row.
+    Returns (userId, rank, neighbor_userId, n_common, cosine).
+    """
+    users = ratings.select("userId").distinct()
+    n_users = users.count()
+    n_chunks = max(1, math.ceil(n_users / query_chunk))
+    n_blocks = max(1, math.ceil(n_users / item_block))
+    def side(id_name: str) -> DataFrame:
+        return ratings.select(F.col("userId").alias(id_name), F.col("movieId").cast("string").alias("term"),
+                              F.col("rating").cast("double").alias("w"))
+
+    q_rows, i_rows = side("qid"), side("item")
+    local = _replicate(q_rows, i_rows, n_chunks, n_blocks).applyInPandas(
+        _cosine_topk(k, min_common, digits), "qid long, item long, n_common long, score double")
+    w = Window.partitionBy("qid").orderBy(F.round("score", digits).desc(), F.col("item").asc())
+    return (local.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+            .select(F.col("qid").alias("userId"), F.col("rank").cast("int"),
+                    F.col("item").alias("neighbor_userId"), "n_common", F.col("score").alias("cosine")))
+
+
 def blocked_topk(query_terms: DataFrame, query_exclude: DataFrame, queries: DataFrame,
                  item_terms: DataFrame, items: DataFrame, k: int,
                  positive_only: bool, digits: int | None = 4, query_chunk: int = QUERY_CHUNK,
