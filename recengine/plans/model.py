@@ -155,15 +155,16 @@ def als_train_export(spark: SparkSession, data_dir: str, rmse_gate: float = RMSE
     return out
 
 
-def baseline_rmse(spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS) -> DataFrame:
+def baseline_rmse(spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS,
+                  seed: int = A.SPLIT_SEED) -> DataFrame:
     """Held-out RMSE of predicting each pair by its movie's mean training rating."""
     clean = inputs.clean_ratings(spark, data_dir)
     kept = C.ratings_of_popular(clean, min_ratings)
-    train, test = A.split(kept)
+    train, test = A.split(kept, seed=seed)
     means = train.groupBy("movieId").agg(F.avg("rating").alias("mu"))
     err = F.col("rating") - F.col("mu")
     scored = test.join(means, "movieId", "left")
-    counts = kept.agg(F.count_if(F.pmod(F.xxhash64("userId", "movieId", F.lit(A.SPLIT_SEED)),
+    counts = kept.agg(F.count_if(F.pmod(F.xxhash64("userId", "movieId", F.lit(seed)),
                                         F.lit(100)) < A.TRAIN_PERCENT).alias("n_train"),
                       F.count(F.lit(1)).alias("n_all"))
     r = scored.agg(F.sqrt(F.avg(err * err)).alias("rmse"))
