@@ -52,12 +52,18 @@ def word_tokens(text: str | Column) -> Column:
 
 
 def bigrams(tokens: str | Column) -> Column:
-    """Adjacent token pairs joined by one space."""
+    """Adjacent token pairs joined by one space.
+
+    Zips the array without its last token with the array without its first, so
+    ``tokens`` is referenced outside any lambda: a lambda that indexes it would
+    re-evaluate the whole token expression once per element.
+    """
     t = _col(tokens)
+    n = F.size(t)
     return F.when(
-        F.size(t) >= 2,
-        F.transform(F.sequence(F.lit(0), F.size(t) - 2),
-                    lambda i: F.concat(t[i], F.lit(" "), t[i + 1])),
+        n >= 2,
+        F.zip_with(F.slice(t, F.lit(1), n - 1), F.slice(t, F.lit(2), n - 1),
+                   lambda a, b: F.concat(a, F.lit(" "), b)),
     ).otherwise(F.array().cast("array<string>"))
 
 

@@ -42,14 +42,15 @@ def quarantine_ratings(raw: DataFrame) -> DataFrame:
 def latest_per_pair(valid: DataFrame) -> DataFrame:
     """One row per (userId, movieId): largest timestamp, then larger rating.
 
-    A row_number window over the pair; the pair key spreads evenly even when
-    one movie or one user holds a large share of the rows.
+    A hash aggregate of ``max(struct(timestamp, rating))``: exact repeats and
+    re-ratings collapse map-side before the shuffle, no sort is needed, and the
+    pair key spreads evenly even when one movie or one user holds a large share
+    of the rows. Timestamps are never null, and valid ratings are not null.
     """
-    w = Window.partitionBy("userId", "movieId").orderBy(
-        F.col("timestamp").desc_nulls_last(), F.col("rating").desc())
-    return (valid.withColumn("_k", F.row_number().over(w))
-            .filter(F.col("_k") == 1)
-            .select("userId", "movieId", "rating", "timestamp"))
+    return (valid.groupBy("userId", "movieId")
+            .agg(F.max(F.struct("timestamp", "rating")).alias("_w"))
+            .select("userId", "movieId", F.col("_w.rating").alias("rating"),
+                    F.col("_w.timestamp").alias("timestamp")))
 
 
 def clean_ratings(raw: DataFrame) -> DataFrame:

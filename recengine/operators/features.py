@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recengine.functions import genre_terms, strip_space, word_ngrams
+from recengine.functions import bigrams, genre_terms, strip_space, word_tokens
 from recengine.operators.common import attach_row, bounded_broadcast
 
 GENRE_BUCKETS = 20
@@ -54,8 +54,13 @@ def tag_coverage(enriched: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def term_counts(docs: DataFrame, id_col: str = "movieId", text_col: str = "features") -> DataFrame:
-    """(id, term, tf): counts of word unigrams and bigrams per document."""
-    return (docs.select(id_col, F.explode(word_ngrams(F.col(text_col))).alias("term"))
+    """(id, term, tf): counts of word unigrams and bigrams per document.
+
+    Tokens are computed once per document, then unigrams and bigrams are taken
+    from that array, so long texts cost time linear in their length.
+    """
+    toks = docs.select(id_col, word_tokens(F.col(text_col)).alias("_toks"))
+    return (toks.select(id_col, F.explode(F.concat("_toks", bigrams("_toks"))).alias("term"))
             .groupBy(id_col, "term").agg(F.count(F.lit(1)).cast("double").alias("tf")))
 
 
