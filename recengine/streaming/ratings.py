@@ -8,10 +8,11 @@ state store and can be stopped and restarted at any point:
   keys whose winner changed. The table view takes the maximum per key again, so
   a late row never overwrites a newer rating and a replayed batch changes
   nothing (merge on read; no file is ever rewritten).
-* ``stream_movie_deltas`` turns winner changes into per-movie retractions
-  (+1 row and the rating for a new key; the rating difference for a re-rating)
-  and writes them with the exactly-once file sink; per-movie count and mean are
-  sums over the deltas.
+* ``stream_movie_deltas`` keeps the distinct events of each (userId, movieId)
+  in a built-in streaming aggregation and turns winner changes into per-movie
+  retractions (+1 row and the rating for a new key; the rating difference for
+  a re-rating), written once per batch; per-movie count and mean are sums over
+  the deltas.
 * ``stream_daily_counts`` counts events per UTC day and distinct users and
   movies per day (deduplicated state, no watermark, so late rows still count
   in their own day).
@@ -21,12 +22,11 @@ state store and can be stopped and restarted at any point:
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import time
+import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from recengine.functions import epoch_day, normalize_tag
 from recengine.operators import clean as C
@@ -79,41 +79,71 @@ def upserted_table(spark: SparkSession, sink: str) -> DataFrame:
 
 
 DELTA_SCHEMA = "movieId long, dn long, dsum double"
-WINNER_STATE = "timestamp long, rating double"
-
-
-def _winner_deltas(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (userId, movieId): emit the change of the winning rating as a delta."""
-    old = state.get if state.exists else None
-    best = old
-    for pdf in frames:
-        top = pdf.sort_values(["timestamp", "rating"]).iloc[-1]
-        cand = (int(top["timestamp"]), float(top["rating"]))
-        if best is None or cand > best:
-            best = cand
-    if best is None or best == old:
-        return
-    state.update(best)
-    movie = int(key[1])
-    if old is None:
-        yield pd.DataFrame({"movieId": [movie], "dn": [1], "dsum": [best[1]]})
-    else:
-        yield pd.DataFrame({"movieId": [movie], "dn": [0], "dsum": [best[1] - old[1]]})
+
+
+def _best(events: F.Column) -> F.Column:
+    """Winning (timestamp, rating) of an array of events: latest, then larger rating."""
+    return F.array_max(F.transform(events, lambda e: F.struct(e["timestamp"].alias("timestamp"),
+                                                              e["rating"].alias("rating"))))
+
+
+def winner_changes(updated: DataFrame) -> DataFrame:
+    """(movieId, dn, dsum) per key whose winning rating changed in this batch.
+
+    ``updated`` holds the keys touched by the batch with every distinct event
+    seen for the key, each stamped with the time of the micro-batch that
+    brought it (``bt``). The winner before the batch is the best event of
+    earlier batches; a new key adds one rating, a changed winner adds the
+    rating difference, and a late or repeated row that loses adds nothing.
+    """
+    cur = updated.select("movieId", "events",
+                         F.array_max(F.transform("events", lambda e: e["bt"])).alias("cur"))
+    both = cur.select("movieId", _best(F.col("events")).alias("new"),
+                      _best(F.filter("events", lambda e: e["bt"] < F.col("cur"))).alias("old"))
+    old_rating = F.col("old.rating")
+    return (both.filter(F.col("old").isNull() | (F.col("new") != F.col("old")))
+            .select("movieId",
+                    F.when(F.col("old").isNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("dn"),
+                    (F.col("new.rating") - F.coalesce(old_rating, F.lit(0.0))).alias("dsum")))
+
+
+def _attempt_writer(sink: str):
+    """Write each batch's per-movie deltas to a fresh folder of that batch.
+
+    A replayed batch (same id, same input, same restored state) writes the
+    same rows to a new attempt folder; readers take one attempt per batch, so
+    nothing is counted twice and no earlier file is ever removed.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        deltas = (winner_changes(batch).groupBy("movieId")
+                  .agg(F.sum("dn").alias("dn"), F.sum("dsum").alias("dsum")))
+        path = f"{sink}/batch={batch_id}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        deltas.write.mode("errorifexists").parquet(path)
+    return write
 
 
 def stream_movie_deltas(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
-    """Consume the ratings log into per-movie count/sum deltas at ``sink``."""
+    """Consume the ratings log into per-movie count/sum deltas at ``sink``.
+
+    A built-in streaming aggregation keeps, per (userId, movieId), the set of
+    distinct (batch time, timestamp, rating) events in the state store; the
+    batch time is the micro-batch timestamp, which a replay reuses. Keys carry
+    few events (one per distinct re-rating), so state stays small per key and
+    the work of a batch is proportional to the keys it touches.
+    """
     valid = C.valid_ratings(read_stream(spark, source, schemas.RATINGS_SCHEMA))
-    deltas = (valid.select("userId", "movieId", "timestamp", "rating")
-              .groupBy("userId", "movieId")
-              .applyInPandasWithState(_winner_deltas, DELTA_SCHEMA, WINNER_STATE, "append",
-                                      GroupStateTimeout.NoTimeout))
-    _run(deltas.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint)
+    stamped = valid.select("userId", "movieId", "timestamp", "rating",
+                           F.unix_micros(F.current_timestamp()).alias("bt"))
+    updated = (stamped.groupBy("userId", "movieId")
+               .agg(F.collect_set(F.struct("bt", "timestamp", "rating")).alias("events")))
+    _run(updated.writeStream.outputMode("update").foreachBatch(_attempt_writer(sink)), checkpoint)
 
 
 def movie_stats(spark: SparkSession, sink: str) -> DataFrame:
-    """(movieId, n_ratings, mean_rating) from the delta log."""
-    return (spark.read.schema(DELTA_SCHEMA).parquet(sink).groupBy("movieId")
+    """(movieId, n_ratings, mean_rating) from the delta log, one attempt per batch."""
+    log = spark.read.schema(f"{DELTA_SCHEMA}, batch long, attempt string").parquet(sink)
+    chosen = log.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return (log.join(chosen, ["batch", "attempt"], "left_semi").groupBy("movieId")
             .agg(F.sum("dn").alias("n_ratings"), F.sum("dsum").alias("s"))
             .filter(F.col("n_ratings") > 0)
             .select("movieId", "n_ratings", (F.col("s") / F.col("n_ratings")).alias("mean_rating")))
