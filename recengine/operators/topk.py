@@ -30,6 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recengine.operators.common import bounded_broadcast
 from recengine.session import job_folder
 
 # Rows of query terms per chunk and of item terms per block.
@@ -291,29 +292,69 @@ def _replicate(query_rows: DataFrame, item_rows: DataFrame, n_chunks: int, n_blo
     return q_rep.groupBy("chunk", "block").cogroup(i_rep.groupBy("chunk", "block"))
 
 
+def _hot_pairs(ratings: DataFrame, hot: DataFrame) -> DataFrame:
+    """(qid, item, n_common, dot, other_sq) of every pair with a hot user on
+    either side, exact, by a join on movieId and a partially combined sum.
+
+    Pairs (any user, hot item) and (hot user, other item) are disjoint and
+    together cover every pair involving a hot user. Each hot rating meets the
+    ratings of its movie once, so the rows are linear in the ratings per hot
+    user; adaptive execution splits the partitions of very popular movies.
+    """
+    r = ratings.select("userId", "movieId", "rating")
+    hot_r = r.join(hot, "userId", "left_semi")
+    normal = r.join(hot, "userId", "left_anti")
+    q_any = r.select(F.col("userId").alias("qid"), "movieId", F.col("rating").alias("rq"))
+    i_hot = hot_r.select(F.col("userId").alias("item"), "movieId", F.col("rating").alias("ri"))
+    q_hot = hot_r.select(F.col("userId").alias("qid"), "movieId", F.col("rating").alias("rq"))
+    i_normal = normal.select(F.col("userId").alias("item"), "movieId", F.col("rating").alias("ri"))
+    joined = q_any.join(i_hot, "movieId").unionByName(q_hot.join(i_normal, "movieId"))
+    return (joined.filter(F.col("qid") != F.col("item"))
+            .groupBy("qid", "item")
+            .agg(F.count(F.lit(1)).alias("n_common"), F.sum(F.col("rq") * F.col("ri")).alias("dot"),
+                 F.sum(F.col("ri") * F.col("ri")).alias("other_sq")))
+
+
 def blocked_user_cosine(ratings: DataFrame, k: int, min_common: int, digits: int = 4,
-                        rows_per_chunk: int = QUERY_ROWS, rows_per_block: int = ITEM_ROWS) -> DataFrame:
+                        rows_per_chunk: int = QUERY_ROWS, rows_per_block: int = ITEM_ROWS,
+                        hot_rows: int | None = None) -> DataFrame:
     """For every user, the k most similar other users sharing at least
     ``min_common`` movies, by cosine over that user's movies.
 
     ``ratings`` is (userId, movieId, rating), one row per pair. Per pair the
     task scatter-adds the common-movie count, the dot product and the other
     user's squared norm over the user's movies, so no pair ever becomes a row.
+    Users with more than ``hot_rows`` ratings (default: one block) would not
+    fit one co-group; their pairs are computed exactly by joins instead (at
+    most rows / hot_rows such users), and both sets compete in the final rank.
     Returns (userId, rank, neighbor_userId, n_common, cosine).
     """
     ratings = stored(ratings.select("userId", "movieId", "rating"))
-    n_rows = ratings.count()
-    n_chunks, n_blocks = grid(ratings.sparkSession, n_rows, n_rows, rows_per_chunk, rows_per_block)
+    spark = ratings.sparkSession
+    hot_rows = hot_rows or rows_per_block
+    hot = bounded_broadcast(ratings.groupBy("userId").agg(F.count(F.lit(1)).alias("n"))
+                            .filter(F.col("n") > hot_rows).select("userId"))
+    normal = ratings.join(hot, "userId", "left_anti")
+    n_rows = normal.count()
+    n_chunks, n_blocks = grid(spark, n_rows, n_rows, rows_per_chunk, rows_per_block)
 
     def side(id_name: str) -> DataFrame:
-        return ratings.select(F.col("userId").alias(id_name), F.col("movieId").cast("string").alias("term"),
-                              F.col("rating").cast("double").alias("w"))
+        return normal.select(F.col("userId").alias(id_name), F.col("movieId").cast("string").alias("term"),
+                             F.col("rating").cast("double").alias("w"))
 
     q_rows, i_rows = side("qid"), side("item")
     local = _replicate(q_rows, i_rows, n_chunks, n_blocks).applyInPandas(
         _cosine_topk(k, min_common, digits), "qid long, item long, n_common long, score double")
+    norms = ratings.groupBy(F.col("userId").alias("qid")).agg(
+        F.sum(F.col("rating") * F.col("rating")).alias("q_sq"))
+    den = F.sqrt("q_sq") * F.sqrt("other_sq")
+    hot_scored = (_hot_pairs(ratings, hot).filter(F.col("n_common") >= min_common)
+                  .join(norms, "qid")
+                  .select("qid", "item", "n_common",
+                          F.when(den == 0, F.lit(0.0)).otherwise(F.col("dot") / den).alias("score")))
     w = Window.partitionBy("qid").orderBy(F.round("score", digits).desc(), F.col("item").asc())
-    return (local.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return (local.unionByName(hot_scored)
+            .withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select(F.col("qid").alias("userId"), F.col("rank").cast("int"),
                     F.col("item").alias("neighbor_userId"), "n_common", F.col("score").alias("cosine")))
 

@@ -1,5 +1,7 @@
 """Hand-built frames with nulls, repeats, ties, odd text and bad arguments."""
 
+# Every row built in this module is made up for the test that uses it.
+
 import math
 
 import pytest
