@@ -9,8 +9,8 @@ both sides on term would emit every pair of movies sharing a frequent term
   each block in one co-group, so every task holds one chunk and one block.
   C and B follow the number of input rows (about ``QUERY_ROWS`` rows per chunk
   and ``ITEM_ROWS`` per block), so each row is copied B or C times and the
-  copies grow with the data, not with its square; C is raised to give at
-  least as many co-groups as the cluster has task slots;
+  copies grow with the data, not with its square; C or B (whichever copies
+  the smaller side) is raised to give at least one co-group per task slot;
 * inside the task the block's postings are scored against the chunk with
   numpy (a scatter-add over matching terms) and only the local top k of every
   query leaves the task;
@@ -68,12 +68,19 @@ def stored(df: DataFrame) -> DataFrame:
 
 def grid(spark, query_rows: int, item_rows: int, rows_per_chunk: int = QUERY_ROWS,
          rows_per_block: int = ITEM_ROWS) -> tuple[int, int]:
-    """(chunks, blocks) for the given row counts, at least one co-group per task slot."""
+    """(chunks, blocks) for the given row counts, at least one co-group per task slot.
+
+    Query rows are copied to every block and item rows to every chunk, so the
+    floor raises the count that copies the smaller side.
+    """
     blocks = max(1, math.ceil(item_rows / rows_per_block))
     chunks = max(1, math.ceil(query_rows / rows_per_chunk))
     slots = spark.sparkContext.defaultParallelism
     if chunks * blocks < slots:
-        chunks = max(chunks, math.ceil(slots / blocks))
+        if query_rows <= item_rows:
+            blocks = max(blocks, math.ceil(slots / chunks))
+        else:
+            chunks = max(chunks, math.ceil(slots / blocks))
     return chunks, blocks
 
 RESULT_SCHEMA = "qid long, item long, score double"
@@ -226,6 +233,44 @@ def _local_topk(k: int, positive_only: bool, digits: int | None):
     return run
 
 
+def _cosine_slices(blk: _Block, min_common: int):
+    """Per slice of queries: (first query row, common counts, cosines, allowed
+    cells), cosine over each query user's movies, self pairs and pairs with
+    fewer than ``min_common`` movies in common not allowed."""
+    items, qids = blk.items, blk.qids
+    q_sq = np.bincount(blk.q_row, weights=blk.q_w * blk.q_w, minlength=len(qids))
+    dense_sq = blk.dense_w * blk.dense_w
+    n_items = len(items)
+    step = _slice(n_items)
+    for lo in range(0, len(qids), step):
+        hi = min(lo + step, len(qids))
+        m = hi - lo
+        rows, ws, dcol, st, en = blk.slice_terms(lo, hi)
+        if rows.size == 0:
+            continue
+        qw, qp, sparse = blk.dense_query(rows, ws, dcol, m)
+        flat, offs, cnt = blk.scatter(rows[sparse], st[sparse], en[sparse])
+        size = m * n_items
+        if flat is not None:
+            iw = blk.i_w[offs]
+            common = np.bincount(flat, minlength=size).astype(np.float64).reshape(m, n_items)
+            dot = np.bincount(flat, weights=np.repeat(ws[sparse], cnt) * iw,
+                              minlength=size).reshape(m, n_items)
+            other_sq = np.bincount(flat, weights=iw * iw, minlength=size).reshape(m, n_items)
+        else:
+            common, dot, other_sq = (np.zeros((m, n_items)) for _ in range(3))
+        if blk.n_dense:
+            common += qp @ blk.dense_has.T
+            dot += qw @ blk.dense_w.T
+            other_sq += qp @ dense_sq.T
+        den = np.sqrt(q_sq[lo:hi])[:, None] * np.sqrt(other_sq)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            cos = np.where(den == 0, 0.0, dot / den)
+        allowed = common >= min_common
+        allowed &= items[None, :] != qids[lo:hi, None]
+        yield lo, common, cos, allowed
+
+
 def _cosine_topk(k: int, min_common: int, digits: int):
     """Local top-k users by rating cosine over the query user's movies."""
     def run(q: pd.DataFrame, it: pd.DataFrame) -> pd.DataFrame:
@@ -234,39 +279,10 @@ def _cosine_topk(k: int, min_common: int, digits: int):
             return empty
         blk = _Block(q, it)
         items, qids = blk.items, blk.qids
-        q_sq = np.bincount(blk.q_row, weights=blk.q_w * blk.q_w, minlength=len(qids))
-        dense_sq = blk.dense_w * blk.dense_w
-        n_items = len(items)
         out_q, out_i, out_n, out_s = [], [], [], []
-        step = _slice(n_items)
-        for lo in range(0, len(qids), step):
-            hi = min(lo + step, len(qids))
-            m = hi - lo
-            rows, ws, dcol, st, en = blk.slice_terms(lo, hi)
-            if rows.size == 0:
-                continue
-            qw, qp, sparse = blk.dense_query(rows, ws, dcol, m)
-            flat, offs, cnt = blk.scatter(rows[sparse], st[sparse], en[sparse])
-            size = m * n_items
-            if flat is not None:
-                iw = blk.i_w[offs]
-                common = np.bincount(flat, minlength=size).astype(np.float64).reshape(m, n_items)
-                dot = np.bincount(flat, weights=np.repeat(ws[sparse], cnt) * iw,
-                                  minlength=size).reshape(m, n_items)
-                other_sq = np.bincount(flat, weights=iw * iw, minlength=size).reshape(m, n_items)
-            else:
-                common, dot, other_sq = (np.zeros((m, n_items)) for _ in range(3))
-            if blk.n_dense:
-                common += qp @ blk.dense_has.T
-                dot += qw @ blk.dense_w.T
-                other_sq += qp @ dense_sq.T
-            den = np.sqrt(q_sq[lo:hi])[:, None] * np.sqrt(other_sq)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                cos = np.where(den == 0, 0.0, dot / den)
-            allowed = common >= min_common
-            allowed &= items[None, :] != qids[lo:hi, None]
+        for lo, common, cos, allowed in _cosine_slices(blk, min_common):
             key = _round(cos, digits)
-            for r in range(m):
+            for r in range(allowed.shape[0]):
                 pick = _pick_topk(k, allowed, key, items, r)
                 if pick is None:
                     continue
@@ -282,6 +298,34 @@ def _cosine_topk(k: int, min_common: int, digits: int):
     return run
 
 
+def _first_overlaps(min_common: int, max_candidates: int):
+    """Per query user, the ``max_candidates`` smallest user ids of the block
+    sharing at least ``min_common`` movies, with common count and cosine."""
+    def run(q: pd.DataFrame, it: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"qid": [], "item": [], "n_common": [], "score": []})
+        if q.empty or it.empty:
+            return empty
+        blk = _Block(q, it)
+        items, qids = blk.items, blk.qids
+        out_q, out_i, out_n, out_s = [], [], [], []
+        for lo, common, cos, allowed in _cosine_slices(blk, min_common):
+            for r in range(allowed.shape[0]):
+                # Item columns are in ascending id order.
+                pick = np.nonzero(allowed[r])[0][:max_candidates]
+                if pick.size == 0:
+                    continue
+                out_q.append(np.full(pick.size, qids[lo + r], dtype=np.int64))
+                out_i.append(items[pick])
+                out_n.append(np.rint(common[r, pick]).astype(np.int64))
+                out_s.append(cos[r, pick])
+        if not out_q:
+            return empty
+        return pd.DataFrame({"qid": np.concatenate(out_q), "item": np.concatenate(out_i),
+                             "n_common": np.concatenate(out_n), "score": np.concatenate(out_s)})
+
+    return run
+
+
 def _replicate(query_rows: DataFrame, item_rows: DataFrame, n_chunks: int, n_blocks: int):
     chunk = F.pmod(F.xxhash64("qid"), F.lit(n_chunks)).cast("int")
     block = F.pmod(F.xxhash64("item"), F.lit(n_blocks)).cast("int")
@@ -292,7 +336,7 @@ def _replicate(query_rows: DataFrame, item_rows: DataFrame, n_chunks: int, n_blo
     return q_rep.groupBy("chunk", "block").cogroup(i_rep.groupBy("chunk", "block"))
 
 
-def _hot_pairs(ratings: DataFrame, hot: DataFrame) -> DataFrame:
+def _hot_pairs(ratings: DataFrame, hot: DataFrame, queries: DataFrame | None = None) -> DataFrame:
     """(qid, item, n_common, dot, other_sq) of every pair with a hot user on
     either side, exact, by a join on movieId and a partially combined sum.
 
@@ -304,9 +348,11 @@ def _hot_pairs(ratings: DataFrame, hot: DataFrame) -> DataFrame:
     r = ratings.select("userId", "movieId", "rating")
     hot_r = r.join(hot, "userId", "left_semi")
     normal = r.join(hot, "userId", "left_anti")
-    q_any = r.select(F.col("userId").alias("qid"), "movieId", F.col("rating").alias("rq"))
+    q_src = r if queries is None else queries.select("userId", "movieId", "rating")
+    q_any = q_src.select(F.col("userId").alias("qid"), "movieId", F.col("rating").alias("rq"))
     i_hot = hot_r.select(F.col("userId").alias("item"), "movieId", F.col("rating").alias("ri"))
-    q_hot = hot_r.select(F.col("userId").alias("qid"), "movieId", F.col("rating").alias("rq"))
+    q_hot = (q_src.join(hot, "userId", "left_semi")
+             .select(F.col("userId").alias("qid"), "movieId", F.col("rating").alias("rq")))
     i_normal = normal.select(F.col("userId").alias("item"), "movieId", F.col("rating").alias("ri"))
     joined = q_any.join(i_hot, "movieId").unionByName(q_hot.join(i_normal, "movieId"))
     return (joined.filter(F.col("qid") != F.col("item"))
@@ -359,6 +405,53 @@ def blocked_user_cosine(ratings: DataFrame, k: int, min_common: int, digits: int
                     F.col("item").alias("neighbor_userId"), "n_common", F.col("score").alias("cosine")))
 
 
+def first_overlapping_users(ratings: DataFrame, targets: DataFrame, min_common: int,
+                            max_candidates: int, rows_per_chunk: int = QUERY_ROWS,
+                            rows_per_block: int = ITEM_ROWS, hot_rows: int | None = None) -> DataFrame:
+    """For each target user, the ``max_candidates`` smallest ids among other
+    users sharing at least ``min_common`` movies, with the number of common
+    movies and the rating cosine over the target's movies.
+
+    Only ratings of movies some target rated can overlap, so the item side is
+    restricted to them. Each co-group keeps its first candidates by id; the
+    global first ones are among them, so the result is exact. Users with more
+    than ``hot_rows`` such ratings are paired by exact joins instead.
+    Returns (userId, other_userId, n_common, cosine).
+    """
+    r = ratings.select("userId", "movieId", "rating")
+    mine = r.join(targets.select("userId").distinct(), "userId", "left_semi")
+    related = stored(r.join(bounded_broadcast(mine.select("movieId").distinct()), "movieId", "left_semi"))
+    spark = related.sparkSession
+    hot_rows = hot_rows or rows_per_block
+    hot = bounded_broadcast(related.groupBy("userId").agg(F.count(F.lit(1)).alias("n"))
+                            .filter(F.col("n") > hot_rows).select("userId"))
+    mine = related.join(targets.select("userId").distinct(), "userId", "left_semi")
+    normal = related.join(hot, "userId", "left_anti")
+    q_rows = (mine.join(hot, "userId", "left_anti")
+              .select(F.col("userId").alias("qid"), F.col("movieId").cast("string").alias("term"),
+                      F.col("rating").cast("double").alias("w")))
+    i_rows = normal.select(F.col("userId").alias("item"), F.col("movieId").cast("string").alias("term"),
+                           F.col("rating").cast("double").alias("w"))
+    sizes = {r["side"]: r["count"] for r in
+             q_rows.select(F.lit("q").alias("side")).unionByName(i_rows.select(F.lit("i").alias("side")))
+             .groupBy("side").count().collect()}
+    n_chunks, n_blocks = grid(spark, sizes.get("q", 0), sizes.get("i", 0), rows_per_chunk, rows_per_block)
+    local = _replicate(q_rows, i_rows, n_chunks, n_blocks).applyInPandas(
+        _first_overlaps(min_common, max_candidates), "qid long, item long, n_common long, score double")
+    norms = mine.groupBy(F.col("userId").alias("qid")).agg(
+        F.sum(F.col("rating") * F.col("rating")).alias("q_sq"))
+    den = F.sqrt("q_sq") * F.sqrt("other_sq")
+    hot_scored = (_hot_pairs(related, hot, mine).filter(F.col("n_common") >= min_common)
+                  .join(norms, "qid")
+                  .select("qid", "item", "n_common",
+                          F.when(den == 0, F.lit(0.0)).otherwise(F.col("dot") / den).alias("score")))
+    by_id = Window.partitionBy("qid").orderBy("item")
+    return (local.unionByName(hot_scored)
+            .withColumn("_c", F.row_number().over(by_id)).filter(F.col("_c") <= max_candidates)
+            .select(F.col("qid").alias("userId"), F.col("item").alias("other_userId"), "n_common",
+                    F.col("score").alias("cosine")))
+
+
 def blocked_topk(query_terms: DataFrame, query_exclude: DataFrame, queries: DataFrame,
                  item_terms: DataFrame, items: DataFrame, k: int,
                  positive_only: bool, digits: int | None = 4, rows_per_chunk: int = QUERY_ROWS,
