@@ -1,7 +1,8 @@
 """Exact top-k of sparse dot products between many queries and many items.
 
-Used for item-item similarity, scores of a favourite movie against the
-catalogue and scores of a request's profile against the catalogue. A join of
+Used for item-item similarity, scores of a favourite movie or of a request's
+profile against the catalogue, factor-model scores, and user-user rating
+cosine (all users, or the first candidates of target users). A join of
 both sides on term would emit every pair of movies sharing a frequent term
 (a genre covers half the catalogue), so the work is blocked instead:
 
@@ -12,8 +13,9 @@ both sides on term would emit every pair of movies sharing a frequent term
   copies grow with the data, not with its square; C or B (whichever copies
   the smaller side) is raised to give at least one co-group per task slot;
 * inside the task the block's postings are scored against the chunk with
-  numpy (a scatter-add over matching terms) and only the local top k of every
-  query leaves the task;
+  numpy (a scatter-add over matching terms, and a dense matrix product for the
+  few terms that many items of the block share) and only the local top k, or
+  the first candidates, of every query leaves the task;
 * a window over each query keeps the global top k from its B local lists.
 
 Ties rank by the score rounded to 4 decimals, descending, then item id,
