@@ -22,15 +22,14 @@ from recengine.llm import text as T
 from recengine.llm.common import as_bytes, connected_components, stored, table
 
 BAND = 1.3  # sizes of one band lie within this ratio
-SPARE = 1  # groups beyond those that the differences can fill
 BLOCK_SETS = 1024  # sets compared with each other in one task
 BLOCK_NGRAMS = 2_000_000  # n-grams of such a block
 
 
 @lru_cache(maxsize=None)
 def _bands(percent: int, size: int) -> list[tuple[int, int]]:
-    """(band, groups) that a set of this size signs: its own band and those of
-    larger partners. Bands whose sets can only be equal need no signatures."""
+    """(band, groups that differences can reach) for each band that a set of this
+    size signs: its own and those of larger partners. Bands whose sets can only be equal need no signatures."""
     def band(n: int) -> int:
         b = 0
         while int(BAND ** b) < n:
@@ -41,20 +40,29 @@ def _bands(percent: int, size: int) -> list[tuple[int, int]]:
     for b in range(band(size), band(100 * size // percent) + 1):
         differences = 2 * int(BAND ** b) * (100 - percent) // (100 + percent)
         if differences:
-            found.append((b, differences // 2 + 1 + SPARE))
+            found.append((b, differences // 2 + 1))
     return found
 
 
+def _spare(groups: int) -> int:
+    """Groups beyond those that the differences can reach: enough that hardly any
+    document has an empty pair of parts in more groups than that."""
+    return 2 + groups // 25
+
+
 def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of a sorted set of n-gram hashes.
 
     A pair of empty parts is signed only if more groups have one than there are
-    spare groups; otherwise some other group must agree as well.
+    spare groups; otherwise some other group must agree as well. Signing them all
+    would join most of the corpus into one group of candidates.
     """
     out = []
     sums = np.zeros(len(grams) + 1, T.U64)
     np.cumsum(T.mix(grams ^ T.U64(0x5851F42D4C957F2D)), out=sums[1:])
     for band, groups in _bands(percent, len(grams)):
+        spare = _spare(groups)
+        groups += spare
         step = (1 << 64) // (3 * groups)
         cuts = np.searchsorted(grams, np.arange(1, 3 * groups, dtype=T.U64) * T.U64(step))
         cuts = np.concatenate([[0], cuts, [len(grams)]])
@@ -62,7 +70,7 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
         filled = (np.diff(cuts) > 0).reshape(groups, 3)
         place = (np.arange(groups, dtype=T.U64) + T.U64(band << 40)) * T.U64(3)
         keep = filled | np.roll(filled, -1, axis=1)
-        if (~keep).any(axis=1).sum() > SPARE:
+        if (~keep).any(axis=1).sum() > spare:
             keep[:] = True
         for i in range(3):
             j = (i + 1) % 3
