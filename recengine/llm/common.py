@@ -34,6 +34,26 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+FILTER_BITS = 1 << 26  # 8 MB at most, however many keys there are
+
+
+def with_key_in(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Leave out most rows of ``df`` whose ``key`` is not in ``keys``.
+
+    Saves shuffling wide rows before a join with few keys. The broadcast filter
+    holds one bit for each hash value, so it lets some other rows pass, and has a
+    fixed largest size; the join that follows decides.
+    """
+    bit = F.pmod(F.xxhash64(F.col(key)), F.lit(FILTER_BITS))
+    bits = (keys.select((bit / 32768).cast("long").alias("_part"), (bit % 32768).alias("_bit"))
+            .groupBy("_part").agg(F.bitmap_construct_agg("_bit").alias("_bits")))
+    byte = F.conv(F.hex(F.expr("substring(_bits, cast(_bit / 8 as int) + 1, 1)")), 16, 10).cast("int")
+    return (df.withColumns({"_part": (bit / 32768).cast("long"), "_bit": bit % 32768})
+            .join(F.broadcast(bits), "_part")
+            .where(byte.bitwiseAND(F.expr("shiftleft(1, cast(_bit % 8 as int))")) != 0)
+            .drop("_part", "_bit", "_bits"))
+
+
 def connected_components(edges: DataFrame, job: str) -> DataFrame:
     """Connected components of an undirected graph.
 

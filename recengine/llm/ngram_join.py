@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recengine.llm import text as T
-from recengine.llm.common import as_bytes, connected_components, stored, table
+from recengine.llm.common import as_bytes, connected_components, stored, table, with_key_in
 
 BAND = 1.3  # sizes of one band lie within this ratio
 BLOCK_SETS = 1024  # sets compared with each other in one task
@@ -207,7 +207,7 @@ def jaccard_join(docs: DataFrame, n: int = 5, percent: int = 80,
              .select("id", "key", "copies", F.when(F.col("mine") == other, 0).when(F.col("mine") < other, 1).otherwise(2).alias("side"),
                      F.struct("group", F.least("mine", other).alias("i"), F.greatest("mine", other).alias("j")).alias("cell")))
     linked = stored(
-        docs.join(cells, "id").select(F.xxhash64("cell").alias("cell"), "side", "key", "copies", "text")
+        with_key_in(docs, members, "id").join(cells, "id").select(F.xxhash64("cell").alias("cell"), "side", "key", "copies", "text")
         .repartition("cell").sortWithinPartitions("cell")
         .mapInArrow(_compare(n, percent), "key long, root long, links long"), "ngram-links")
 

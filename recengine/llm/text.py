@@ -14,6 +14,7 @@ import numpy as np
 U64 = np.uint64
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[9, 10, 11, 12, 13, 32]] = False
+_IS_LETTER = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _VALUES = np.arange(1, 257, dtype=U64)  # of each byte; none is zero
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
@@ -49,7 +50,7 @@ def utf8(text: str | None) -> bytes:
 
 
 def _blocks(data: bytes) -> Iterator[tuple[int, bytes]]:
-    """Pieces of about ``_BLOCK`` bytes that end between words, with their offsets."""
+    """Pieces of about ``_BLOCK`` bytes that end at white space, with their offsets."""
     start = 0
     while len(data) - start > _BLOCK:
         end = start + _BLOCK
@@ -66,13 +67,17 @@ def _blocks(data: bytes) -> Iterator[tuple[int, bytes]]:
     yield start, data[start:]
 
 
-def words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, start byte and end byte of every word of a text, in order."""
+def words(data: bytes, letters: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start byte and end byte of every word of a text, in order.
+
+    With ``letters``, ASCII punctuation ends a word as white space does.
+    """
+    inner = _IS_LETTER if letters else _IS_WORD
     found = []
     for offset, piece in _blocks(data):
         a = np.frombuffer(piece.lower(), np.uint8)
         inside = np.zeros(len(a) + 2, bool)
-        inside[1:-1] = _IS_WORD[a]
+        inside[1:-1] = inner[a]
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edges[::2], edges[1::2]
         powers, inverses = _power_tables(len(a) + 1)
