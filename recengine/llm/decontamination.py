@@ -22,9 +22,10 @@ from recengine.llm.common import as_bytes, table
 
 STRIDE = 16  # words between the starts of passages
 PASSAGE = 2  # strides in a passage
-TERMS = 12  # telling words of an item: its rarest ones in the corpus
-RANK = 192  # dimensions of the latent space, at most
-COSINE = 0.45
+GROUP_WORDS = 400_000  # words handled at once
+TERMS = 8  # telling words of an item: its rarest ones in the corpus
+RANK = 256  # dimensions of the latent space, at most
+COSINE = 0.6
 SHARED = 0.6  # part of an item's words that a leak holds in order
 ANSWER = 0.25  # closing part of an item that counts as its answer if none is given
 ITEMS = 5000  # items searched for in one pass over the documents
@@ -36,7 +37,7 @@ class _Items:
     words: list[np.ndarray]
     answers: list[np.ndarray]
     terms: np.ndarray  # sorted hashes of the telling words
-    weights: np.ndarray  # their inverse document frequencies
+    weights: np.ndarray  # their squared inverse document frequencies, so that common words count little
 
 
 def _places(terms: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,23 +48,56 @@ def _places(terms: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return where, at[where]
 
 
-def _passages(hashes: np.ndarray, terms: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Start of each passage that holds any term, and the terms in it."""
-    where, which = _places(terms, hashes)
-    strides = where // STRIDE
-    for stride in np.unique(np.concatenate([strides, strides - PASSAGE + 1])):
-        if stride >= 0:
-            lo, hi = np.searchsorted(strides, [stride, stride + PASSAGE])
-            yield int(stride) * STRIDE, which[lo:hi]
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray]]]:
+    """Ids and word hashes of some documents at a time."""
+    ids, words, size = [], [], 0
+    for batch in batches:
+        for at, data in zip(batch.column("id").to_pylist(), as_bytes(batch, "text")):
+            ids.append(at)
+            words.append(T.words(data or b"", letters=True)[0])
+            size += len(words[-1])
+            if size >= GROUP_WORDS:
+                yield ids, words
+                ids, words, size = [], [], 0
+    if ids:
+        yield ids, words
 
 
-def _sum_arrays(docs: DataFrame, of_text, shape: tuple[int, ...]) -> np.ndarray:
-    """Sum of an array of fixed shape over all texts, added up in two steps."""
+@dataclass
+class _Strides:
+    """The telling words of some texts, by stride. Texts lie a stride apart."""
+
+    terms: np.ndarray  # which term, for each place where one stands
+    firsts: np.ndarray  # first of these places in each stride that has any
+    number: np.ndarray  # of that stride
+    text: np.ndarray  # its text
+    follows: np.ndarray  # whether the stride just before it has terms as well
+
+    @classmethod
+    def of(cls, words: list[np.ndarray], terms: np.ndarray) -> _Strides:
+        lengths = np.array([len(w) for w in words])
+        before = np.cumsum(lengths) - lengths
+        strides = lengths // STRIDE + 2
+        base = np.cumsum(strides) - strides
+        where, which = _places(terms, np.concatenate(words))
+        text = np.searchsorted(before, where, "right") - 1
+        number = base[text] + (where - before[text]) // STRIDE
+        firsts = np.flatnonzero(np.diff(number, prepend=-1))
+        number = number[firsts]
+        return cls(which, firsts, number - base[text[firsts]], text[firsts], np.diff(number, prepend=-9) == 1)
+
+    def sums(self, of_terms: np.ndarray) -> np.ndarray:
+        """Sum of the terms' rows over each stride."""
+        return np.add.reduceat(of_terms[self.terms], self.firsts) if len(self.firsts) else np.zeros((0, of_terms.shape[1]), "f4")
+
+
+def _sum_arrays(docs: DataFrame, of_texts, shape: tuple[int, ...]) -> np.ndarray:
+    """Sum of an array of fixed shape over all texts, added up in two steps.
+    ``of_texts`` adds the share of some texts to an array."""
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
-        for batch in batches:
-            for data in as_bytes(batch, "text"):
-                of_text(T.words(data or b"", letters=True)[0], total)
+        for _, words in _groups(batches):
+            of_texts(words, total)
         yield pa.RecordBatch.from_pydict({"total": [total.tobytes()]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,9 +118,11 @@ def _load(rows: list, docs: DataFrame) -> _Items:
                for r, w in zip(rows, words)]
     every = np.unique(np.concatenate(words))
 
-    def count(hashes, total):
-        total[np.unique(_places(every, hashes)[1])] += 1
-        total[-1] += 1
+    def count(words, total):
+        where, which = _places(every, np.concatenate(words))
+        text = np.searchsorted(np.cumsum([len(w) for w in words]), where, "right")
+        total[:-1] += np.bincount(np.unique(text * len(every) + which) % len(every), minlength=len(every))
+        total[-1] += len(words)
 
     numbers = _sum_arrays(docs, count, (len(every) + 1,))
     idf = np.log((numbers[-1] + 1) / (numbers[:-1] + 0.5))
@@ -94,7 +130,7 @@ def _load(rows: list, docs: DataFrame) -> _Items:
     for w in words:
         own = np.unique(np.searchsorted(every, w))
         chosen[own[np.argsort(-idf[own], kind="stable")[:TERMS]]] = True
-    return _Items(np.array([r.id for r in rows]), words, answers, every[chosen], np.maximum(idf[chosen], 0.01))
+    return _Items(np.array([r.id for r in rows]), words, answers, every[chosen], np.maximum(idf[chosen], 0.1) ** 2)
 
 
 def _latent_space(docs: DataFrame, items: _Items) -> np.ndarray:
@@ -102,18 +138,27 @@ def _latent_space(docs: DataFrame, items: _Items) -> np.ndarray:
     passages' TF-IDF matrix, from its product with a random matrix."""
     n = len(items.terms)
     rank = min(n, RANK)
-    random = np.random.default_rng(0).standard_normal((n, rank))
+    random = (np.random.default_rng(0).standard_normal((n, rank)) * items.weights[:, None]).astype("f4")
 
-    def multiply(hashes, total):
-        for _, terms in _passages(hashes, items.terms):
-            weights = items.weights[terms]
-            np.add.at(total, terms, weights[:, None] * (weights @ random[terms]))
+    def multiply(words, total):
+        strides = _Strides.of(words, items.terms)
+        if not len(strides.firsts):
+            return
+        # A stride is in two passages: with the one before it and with the one after it.
+        own = strides.sums(random)
+        both = 2 * own
+        late = np.flatnonzero(strides.follows)
+        both[late] += own[late - 1]
+        both[late - 1] += own[late]
+        rows = np.repeat(np.arange(len(own)), np.diff(strides.firsts, append=len(strides.terms)))
+        order = np.argsort(strides.terms, kind="stable")
+        terms = strides.terms[order]
+        firsts = np.flatnonzero(np.diff(terms, prepend=-1))
+        total[terms[firsts]] += np.add.reduceat(both[rows[order]], firsts)
 
     sketch = _sum_arrays(docs, multiply, (n, rank))
-    for i, w in enumerate(items.words):  # the items are passages as well
-        terms = _places(items.terms, w)[1]
-        np.add.at(sketch, terms, items.weights[terms][:, None] * (items.weights[terms] @ random[terms]))
-    return np.linalg.qr(sketch)[0] * items.weights[:, None]
+    multiply(items.words, sketch)  # the items are passages as well
+    return (np.linalg.qr(sketch * items.weights[:, None])[0] * items.weights[:, None]).astype("f4")
 
 
 def common_subsequence(one: np.ndarray, two: np.ndarray) -> int:
@@ -126,34 +171,41 @@ def common_subsequence(one: np.ndarray, two: np.ndarray) -> int:
 
 
 def _search(items: _Items, space: np.ndarray):
-    vectors = np.array([space[_places(items.terms, w)[1]].sum(0) for w in items.words])
+    vectors = np.array([space[_places(items.terms, w)[1]].sum(0) for w in items.words], "f4")
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-12
 
-    def leaks(hashes: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        passages = list(_passages(hashes, items.terms))
-        if not passages:
-            return
-        found = np.array([space[terms].sum(0) for _, terms in passages])
-        found /= np.linalg.norm(found, axis=1, keepdims=True) + 1e-12
-        best: dict[int, tuple[int, int, int, float]] = {}
-        for p, i in np.argwhere(found @ vectors.T >= COSINE):
-            item, start = items.words[i], passages[p][0]
-            lo, hi = max(0, start - len(item)), start + PASSAGE * STRIDE + len(item)
-            near = hashes[lo:hi]
-            own = np.flatnonzero(np.isin(near, item))
-            if len(own) < SHARED * len(item):
-                continue
-            share = common_subsequence(item, near) / len(item)
-            answer = items.answers[i]
-            if share >= SHARED and 2 * common_subsequence(answer, near) >= len(answer) and share > best.get(i, (0, 0, 0, 0))[3]:
-                best[i] = (i, lo + int(own[0]), lo + int(own[-1]) + 1, share)
-        yield from best.values()
+    def leak(i: int, start: int, hashes: np.ndarray) -> tuple[int, int, float] | None:
+        """Where item ``i`` lies near a passage, and how much of it, if it does."""
+        item, answer = items.words[i], items.answers[i]
+        lo = max(0, start - len(item))
+        near = hashes[lo:start + PASSAGE * STRIDE + len(item)]
+        own = np.flatnonzero(np.isin(near, item))
+        if len(own) < SHARED * len(item):
+            return None
+        share = common_subsequence(item, near) / len(item)
+        if share < SHARED or 2 * common_subsequence(answer, near) < len(answer):
+            return None
+        return lo + int(own[0]), lo + int(own[-1]) + 1, share
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for at, data in zip(batch.column("id").to_pylist(), as_bytes(batch, "text")):
-                rows += [(at, int(items.ids[i]), lo, hi, share) for i, lo, hi, share in leaks(T.words(data or b"", letters=True)[0])]
+        for ids, words in _groups(batches):
+            strides = _Strides.of(words, items.terms)
+            own = strides.sums(space)
+            pairs, late = own.copy(), np.flatnonzero(strides.follows)
+            pairs[late - 1] += own[late]
+            alone = np.flatnonzero(~strides.follows)  # passages that begin a stride before
+            best: dict[tuple[int, int], tuple[int, int, float]] = {}
+            for vectors_of, rows in ((pairs, np.arange(len(own))), (own[alone], alone)):
+                for at in range(0, len(rows), 4096):
+                    near = vectors_of[at:at + 4096]
+                    near = near / (np.linalg.norm(near, axis=1, keepdims=True) + 1e-12)
+                    for p, i in np.argwhere(near @ vectors.T >= COSINE).tolist():
+                        row = rows[at + p]
+                        text = int(strides.text[row])
+                        found = leak(i, int(strides.number[row]) * STRIDE, words[text])
+                        if found and found[2] > best.get((text, i), (0, 0, 0))[2]:
+                            best[text, i] = found
+            rows = [(ids[text], int(items.ids[i]), *found) for (text, i), found in best.items()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(),) * 4 + (pa.float64(),))],
                 ["id", "item_id", "first_word", "end_word", "shared"])
