@@ -81,10 +81,11 @@ def activity_stats(clean: DataFrame) -> DataFrame:
 def _histogram(counts: DataFrame, entity: str, clip: int, n_bins: int) -> DataFrame:
     x = counts.select(F.least(F.col("n_ratings"), F.lit(clip)).cast("double").alias("x"))
     edges = x.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).select(
-        F.lit(entity).alias("entity"), "lo", ((F.col("hi") - F.col("lo")) / n_bins).alias("width"))
+        F.lit(entity).alias("entity"), "lo", "hi", ((F.col("hi") - F.col("lo")) / n_bins).alias("width"))
     binned = attach_row(x, edges)
+    # Whole numbers are multiplied before the one division, so edges are met exactly.
     b = F.when(F.col("width") == 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("x") - F.col("lo")) / F.col("width")), F.lit(n_bins - 1))).cast("int")
+        F.least(F.floor((F.col("x") - F.col("lo")) * n_bins / (F.col("hi") - F.col("lo"))), F.lit(n_bins - 1))).cast("int")
     filled = (binned.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n")))
     bins = edges.select("entity", "lo", "width",
                         F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1))).alias("bin"))

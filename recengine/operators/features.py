@@ -72,9 +72,10 @@ def smooth_idf(tf: DataFrame, n_docs: DataFrame) -> DataFrame:
 
 
 def l2_normalize(vectors: DataFrame, id_col: str, value: str = "raw") -> DataFrame:
-    """Divide each value by the L2 norm of its vector (rows of one id)."""
+    """Divide each value by the L2 norm of its vector (rows of one id); null when
+    all its values are 0."""
     norm = F.sqrt(F.sum(F.col(value) * F.col(value)).over(Window.partitionBy(id_col)))
-    return vectors.withColumn("weight", F.col(value) / norm).drop(value)
+    return vectors.withColumn("weight", F.try_divide(F.col(value), norm)).drop(value)
 
 
 def tfidf(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -300,9 +300,8 @@ def _cosine_topk(k: int, min_common: int, digits: int):
     return run
 
 
-def _first_overlaps(min_common: int, max_candidates: int):
-    """Per query user, the ``max_candidates`` smallest user ids of the block
-    sharing at least ``min_common`` movies, with common count and cosine."""
+def _overlaps(min_common: int):
+    """Per query user, the other users of the block sharing at least ``min_common`` movies, with common count and cosine."""
     def run(q: pd.DataFrame, it: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"qid": [], "item": [], "n_common": [], "score": []})
         if q.empty or it.empty:
@@ -312,8 +311,7 @@ def _first_overlaps(min_common: int, max_candidates: int):
         out_q, out_i, out_n, out_s = [], [], [], []
         for lo, common, cos, allowed in _cosine_slices(blk, min_common):
             for r in range(allowed.shape[0]):
-                # Item columns are in ascending id order.
-                pick = np.nonzero(allowed[r])[0][:max_candidates]
+                pick = np.nonzero(allowed[r])[0]
                 if pick.size == 0:
                     continue
                 out_q.append(np.full(pick.size, qids[lo + r], dtype=np.int64))
@@ -407,22 +405,22 @@ def blocked_user_cosine(ratings: DataFrame, k: int, min_common: int, digits: int
                     F.col("item").alias("neighbor_userId"), "n_common", F.col("score").alias("cosine")))
 
 
-def first_overlapping_users(ratings: DataFrame, targets: DataFrame, min_common: int,
-                            max_candidates: int, rows_per_chunk: int = QUERY_ROWS,
-                            rows_per_block: int = ITEM_ROWS, hot_rows: int | None = None) -> DataFrame:
-    """For each target user, the ``max_candidates`` smallest ids among other
-    users sharing at least ``min_common`` movies, with the number of common
+def overlapping_users(ratings: DataFrame, targets: DataFrame, min_common: int,
+                      rows_per_chunk: int = QUERY_ROWS, rows_per_block: int = ITEM_ROWS,
+                      hot_rows: int | None = None) -> DataFrame:
+    """For each target user, all other users sharing at least ``min_common`` movies, with the number of common
     movies and the rating cosine over the target's movies.
 
     Only ratings of movies some target rated can overlap, so the item side is
-    restricted to them. Each co-group keeps its first candidates by id; the
-    global first ones are among them, so the result is exact. Users with more
+    restricted to them, and users with fewer ratings of them are left out. Users with more
     than ``hot_rows`` such ratings are paired by exact joins instead.
     Returns (userId, other_userId, n_common, cosine).
     """
     r = ratings.select("userId", "movieId", "rating")
     mine = r.join(targets.select("userId").distinct(), "userId", "left_semi")
-    related = stored(r.join(bounded_broadcast(mine.select("movieId").distinct()), "movieId", "left_semi"))
+    related = r.join(bounded_broadcast(mine.select("movieId").distinct()), "movieId", "left_semi")
+    enough = related.groupBy("userId").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_common)
+    related = stored(related.join(enough.select("userId"), "userId", "left_semi"))
     spark = related.sparkSession
     hot_rows = hot_rows or rows_per_block
     hot = bounded_broadcast(related.groupBy("userId").agg(F.count(F.lit(1)).alias("n"))
@@ -439,7 +437,7 @@ def first_overlapping_users(ratings: DataFrame, targets: DataFrame, min_common:
              .groupBy("side").count().collect()}
     n_chunks, n_blocks = grid(spark, sizes.get("q", 0), sizes.get("i", 0), rows_per_chunk, rows_per_block)
     local = _replicate(q_rows, i_rows, n_chunks, n_blocks).applyInPandas(
-        _first_overlaps(min_common, max_candidates), "qid long, item long, n_common long, score double")
+        _overlaps(min_common), "qid long, item long, n_common long, score double")
     norms = mine.groupBy(F.col("userId").alias("qid")).agg(
         F.sum(F.col("rating") * F.col("rating")).alias("q_sq"))
     den = F.sqrt("q_sq") * F.sqrt("other_sq")
@@ -447,9 +445,7 @@ def first_overlapping_users(ratings: DataFrame, targets: DataFrame, min_common:
                   .join(norms, "qid")
                   .select("qid", "item", "n_common",
                           F.when(den == 0, F.lit(0.0)).otherwise(F.col("dot") / den).alias("score")))
-    by_id = Window.partitionBy("qid").orderBy("item")
     return (local.unionByName(hot_scored)
-            .withColumn("_c", F.row_number().over(by_id)).filter(F.col("_c") <= max_candidates)
             .select(F.col("qid").alias("userId"), F.col("item").alias("other_userId"), "n_common",
                     F.col("score").alias("cosine")))
 

@@ -108,15 +108,6 @@ SELECT movieId, rank::INT AS rank, other AS similar_movieId, sim AS similarity F
 WHERE rank <= 10""", ENRICHED_CTE, TFIDF_CTE)
 
 
-def similar_movies_approx(spark: SparkSession, data_dir: str, k: int = ITEM_ITEM_K,
-                          prefix_terms: int = 8, candidates: int = 20) -> DataFrame:
-    """Approximate item-item table: near-top-k similar movies with exact scores,
-    candidates found from each movie's heaviest terms only."""
-    e = enriched(spark, data_dir)
-    vectors, _ = FT.tfidf(e)
-    return CT.item_item_approx(vectors, e, k, prefix_terms, candidates)
-
-
 def hashed_genre_tf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre term counts per movie in 20 MurmurHash3 buckets."""
     return FT.hashed_genre_tf(inputs.clean_catalog(spark, data_dir, False))

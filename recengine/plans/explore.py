@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from recengine.operators import clean as C
 from recengine.operators import explore as X
+from recengine.operators.common import attach_row
 from recengine.plans import inputs
 from recengine.plans.cleaning_sql import GENRE_ROWS_CTE, with_clean
 
@@ -274,3 +275,18 @@ FROM clean_ratings
 UNION ALL SELECT 'catalog', NULL, count(DISTINCT movieId) FROM clean_catalog
 UNION ALL SELECT 'tags', count(DISTINCT userId), count(DISTINCT movieId) FROM clean_tags
 UNION ALL SELECT 'served_recs', count(DISTINCT userId), count(DISTINCT movieId) FROM served_recs""")
+
+
+def user_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each user's mean clean rating lies from the mean of all clean ratings."""
+    clean = inputs.clean_ratings(spark, data_dir)
+    users = clean.groupBy("userId").agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+    overall = users.agg((F.sum(F.col("n_ratings") * F.col("mean_rating")) / F.sum("n_ratings")).alias("overall"))
+    return attach_row(users, overall).select(
+        "userId", "n_ratings", "mean_rating", (F.col("mean_rating") - F.col("overall")).alias("bias"))
+
+
+USER_RATING_BIAS_SQL = with_clean("""
+SELECT userId, count(*)::BIGINT AS n_ratings, avg(rating) AS mean_rating,
+       avg(rating) - (SELECT avg(rating) FROM clean_ratings) AS bias
+FROM clean_ratings GROUP BY userId""")

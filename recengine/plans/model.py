@@ -21,6 +21,7 @@ from recengine.operators.topk import blocked_topk
 from recengine.plans import inputs
 from recengine.plans.content import favorites_of
 from recengine.plans.outputs import log, output_root
+from recengine.session import job_folder
 from recengine.sources import schemas, sinks
 
 MIN_RATINGS = 50
@@ -36,20 +37,24 @@ class RmseGateError(RuntimeError):
 
 def trained(spark: SparkSession, data_dir: str, settings: A.AlsSettings = A.AlsSettings(),
             min_ratings: int = MIN_RATINGS) -> tuple[ALSModel, DataFrame, DataFrame]:
-    """(model, train, test) for a data folder; fitted once per process and settings.
+    """(model, train, test) for a data folder; fitted once per process, settings
+    and state of the input files, so changed ratings give a new model.
 
     Training data: clean ratings of movies with at least ``min_ratings`` clean
     ratings, split 80/20 by a seeded hash. The split is written out first, so
     the model and every later evaluation read the same materialised rows.
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), settings, min_ratings)
+    files = spark.read.parquet(f"{data_dir.rstrip('/')}/movie_ratings.parquet").select(F.xxhash64(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("state"))
+    state = files.agg(F.count("*"), F.sum(F.col("state").cast("decimal(38,0)"))).first()
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), state, settings, min_ratings)
     if key not in _MODELS:
         clean = inputs.clean_ratings(spark, data_dir)
         kept = C.ratings_of_popular(clean, min_ratings) if min_ratings > 1 else clean
-        root = output_root(spark, None, data_dir)
         tagged = kept.withColumn("is_train", F.pmod(
             F.xxhash64("userId", "movieId", F.lit(A.SPLIT_SEED)), F.lit(100)) < A.TRAIN_PERCENT)
-        path = sinks.publish(tagged, root, f"als_split_min{min_ratings}")
+        path = job_folder(spark, "als-split")
+        tagged.write.parquet(path)
         stored = spark.read.parquet(path)
         train = stored.filter("is_train").drop("is_train")
         test = stored.filter(~F.col("is_train")).drop("is_train")
@@ -155,6 +160,17 @@ def als_train_export(spark: SparkSession, data_dir: str, rmse_gate: float = RMSE
     return out
 
 
+def read_model_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The metrics record of the last export under ``root``; no rows if there is none."""
+    return sinks.read_latest(spark, root, "model_metrics", schemas.METRICS_SCHEMA, fmt="json")
+
+
+def model_metrics(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Train and export the model, then read its metrics record back."""
+    als_train_export(spark, data_dir, out_root=out_root)
+    return read_model_metrics(spark, output_root(spark, out_root, data_dir))
+
+
 def baseline_rmse(spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS,
                   seed: int = A.SPLIT_SEED) -> DataFrame:
     """Held-out RMSE of predicting each pair by its movie's mean training rating."""

@@ -12,8 +12,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 VERSION_COL = "version"
 
@@ -38,22 +37,24 @@ def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet",
     return path
 
 
+def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
+    """Folder of the newest version of output ``name`` whose write was completed."""
+    base = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}")
+    fs = base.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return None
+    folders = sorted((s.getPath() for s in fs.listStatus(base) if s.isDirectory()), key=lambda p: p.getName())
+    done = [p for p in folders if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+    return done[-1].toString() if done else None
+
+
 def read_latest(spark: SparkSession, root: str, name: str, schema: StructType,
                 fmt: str = "parquet") -> DataFrame:
-    """Read the newest committed version of output ``name``.
+    """Read the newest completed version of output ``name``, which may be empty.
 
-    A missing or empty output gives an empty DataFrame with ``schema``.
+    A missing output gives an empty DataFrame with ``schema``.
     """
-    base = f"{root.rstrip('/')}/{name}"
-    empty = spark.createDataFrame([], schema)
-    full = StructType(list(schema.fields) + [StructField(VERSION_COL, StringType())])
-    try:
-        df = spark.read.schema(full).format(fmt).load(base)
-        latest = df.select(F.max(VERSION_COL)).first()[0]
-    except Exception as err:  # the folder does not exist yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return empty
-        raise
-    if latest is None:
-        return empty
-    return df.filter(F.col(VERSION_COL) == F.lit(latest)).drop(VERSION_COL)
+    path = latest_version(spark, root, name)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load(path)

@@ -47,25 +47,6 @@ def test_approx_quantiles(spark, folder):
         assert sum(1 for x in c if x <= v) >= (q - 0.01) * n
 
 
-def test_similar_movies_approx_recall(spark, folder):
-    exact = {(r[0], r[2]): r[3] for r in content.similar_movies_tfidf(spark, folder).collect()}
-    got = content.similar_movies_approx(spark, folder).collect()
-    vectors = {}
-    for r in content.tfidf_terms(spark, folder).collect():
-        vectors.setdefault(r[0], {})[r[1]] = r[2]
-    per_movie = {}
-    for r in got:
-        per_movie.setdefault(r["movieId"], []).append(r)
-        a, b = vectors[r["movieId"]], vectors[r["similar_movieId"]]
-        true = sum(w * b.get(t, 0.0) for t, w in a.items())
-        assert math.isclose(r["similarity"], true, rel_tol=1e-6) and r["similarity"] > 0
-        assert r["movieId"] != r["similar_movieId"]
-    for rs in per_movie.values():
-        assert len(rs) <= 10 and len({r["similar_movieId"] for r in rs}) == len(rs)
-    found = {(r["movieId"], r["similar_movieId"]) for r in got}
-    assert len(found & set(exact)) >= 0.9 * len(exact)
-
-
 def _by(df, key):
     return {r[key]: r for r in df.collect()}
 

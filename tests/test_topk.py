@@ -31,22 +31,19 @@ def test_grid_grows_with_rows_and_fills_slots(spark):
 
 
 @pytest.mark.parametrize("hot_rows", [None, 30])
-def test_first_overlaps_equal_join(spark, hot_rows):
-    from pyspark.sql import Window
+def test_overlaps_equal_join(spark, hot_rows):
     from pyspark.sql import functions as F
 
     from recengine.operators.neighbors import target_pairs
-    from recengine.operators.topk import first_overlapping_users
+    from recengine.operators.topk import overlapping_users
 
     folder = data_dir("sf0.01")
     clean = inputs.clean_ratings(spark, folder)
     targets = inputs.tables(spark, folder).profile_targets()
-    got = first_overlapping_users(clean, targets, 5, 7, rows_per_chunk=2_000, rows_per_block=2_000,
+    got = overlapping_users(clean, targets, 5, rows_per_chunk=2_000, rows_per_block=2_000,
                                   hot_rows=hot_rows)
-    by_id = Window.partitionBy("userId").orderBy("other_userId")
     den = F.sqrt("target_sq") * F.sqrt("other_sq")
     want = (target_pairs(clean, targets).filter(F.col("n_common") >= 5)
-            .withColumn("_c", F.row_number().over(by_id)).filter(F.col("_c") <= 7)
             .select("userId", "other_userId", "n_common",
                     F.when(den == 0, 0.0).otherwise(F.col("dot") / den).alias("cosine")))
 
