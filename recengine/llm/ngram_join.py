@@ -47,15 +47,16 @@ def _bands(percent: int, size: int) -> list[tuple[int, int]]:
 def _spare(groups: int) -> int:
     """Groups beyond those that the differences can reach: enough that hardly any
     document has an empty pair of parts in more groups than that."""
-    return 2 + groups // 25
+    return 2 + groups // 10
 
 
 def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of a sorted set of n-gram hashes.
 
-    A pair of empty parts is signed only if more groups have one than there are
-    spare groups; otherwise some other group must agree as well. Signing them all
-    would join most of the corpus into one group of candidates.
+    The first groups with an empty pair of parts, as many as there are spare groups,
+    do not sign it: either another group agrees as well, or a later one with an
+    empty pair does. Signing them all would join most of the corpus into one group
+    of candidates.
     """
     out = []
     sums = np.zeros(len(grams) + 1, T.U64)
@@ -70,8 +71,7 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
         filled = (np.diff(cuts) > 0).reshape(groups, 3)
         place = (np.arange(groups, dtype=T.U64) + T.U64(band << 40)) * T.U64(3)
         keep = filled | np.roll(filled, -1, axis=1)
-        if (~keep).any(axis=1).sum() > spare:
-            keep[:] = True
+        keep |= (np.cumsum((~keep).any(axis=1)) > spare)[:, None]
         for i in range(3):
             j = (i + 1) % 3
             sign = T.mix(parts[:, i] + T.mix(parts[:, j] + T.mix(place + T.U64(i))))
@@ -84,24 +84,41 @@ def _key(grams: np.ndarray) -> int:
     return int(T.mix(np.add.reduce(T.mix(grams), keepdims=True) + T.U64(len(grams))).view(np.int64)[0])
 
 
-def _sign(n: int, percent: int):
+def _measure(n: int):
+    """Size and digest of each document's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("id").to_pylist()
-            sizes, keys, signs, seen = [], [], [], set()
-            for at, text in zip(ids, as_bytes(batch, "text")):
+            sizes, keys = [], []
+            for at, text in zip(batch.column("id").to_pylist(), as_bytes(batch, "text")):
                 grams = T.shingles(text or b"", n)
                 sizes.append(len(grams))
-                key = None if at is None else _key(grams if len(grams) else np.array([at]).astype(T.U64))
-                keys.append(key)
-                new = len(grams) and key is not None and key not in seen
-                signs.append(signatures(grams, percent).view(np.int64) if new else np.empty(0, np.int64))
-                seen.add(key)
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in signs])]).astype(np.int32)
+                keys.append(None if at is None else _key(grams if len(grams) else np.array([at]).astype(T.U64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                 pa.ListArray.from_arrays(offsets, np.concatenate(signs) if signs else np.empty(0, np.int64))],
-                ["id", "n", "key", "signs"])
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())], ["id", "n", "key"])
+    return run
+
+
+def _sign(n: int, percent: int):
+    """Signatures of each different set; these rows are many and never stored."""
+    def rows(found: list) -> pa.RecordBatch:
+        keys = np.repeat(np.array([key for key, _ in found], np.int64), [len(signs) for _, signs in found])
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.concatenate([s for _, s in found]))], ["key", "sign"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen, found, size = set(), [], 0
+            for text in as_bytes(batch, "text"):
+                grams = T.shingles(text or b"", n)
+                key = _key(grams)
+                if len(grams) and key not in seen:
+                    seen.add(key)
+                    found.append((key, signatures(grams, percent).view(np.int64)))
+                    size += len(found[-1][1])
+                if size > 200_000:
+                    yield rows(found)
+                    found, size = [], 0
+            if found:
+                yield rows(found)
     return run
 
 
@@ -184,28 +201,37 @@ def jaccard_join(docs: DataFrame, n: int = 5, percent: int = 80,
     have one shingle. Those without words or text link to nothing. Rows without
     an id count no links and have no component. Rows that repeat an id and text
     count as copies. Copies are compared once; no pairs of documents are written.
-    A group of C different texts that share signatures is compared in blocks.
+    Groups of texts that share signatures are cut into blocks of similar size, and
+    only blocks whose sizes allow a link are compared.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = stored(docs.mapInArrow(_sign(n, percent), "id long, n long, key long, signs array<long>"), "ngram-sets")
+    sets = stored(docs.mapInArrow(_measure(n), "id long, n long, key long"), "ngram-sets")
     classes = stored(sets.where("key is not null").groupBy("key").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("n").alias("n")), "ngram-classes")
 
     shared = Window.partitionBy("sign")
-    candidates = (sets.select("key", F.explode("signs").alias("sign"))
+    candidates = (docs.where("id is not null").mapInArrow(_sign(n, percent), "key long, sign long")
                   .select("key", F.min("key").over(shared).alias("least"))
                   .where("key > least").select(F.col("key").alias("a"), F.col("least").alias("b")))
     groups = connected_components(candidates, "ngram-candidates").withColumnsRenamed(
         {"node": "key", "component": "group"})
 
     members = stored(classes.join(groups, "key"), "ngram-members")
-    blocks = members.groupBy("group").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_NGRAMS)).cast("int").alias("blocks"))
-    mine, other = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"), F.col("other")
-    cells = (members.join(blocks, "group").withColumn("mine", mine)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("id", "key", "copies", F.when(F.col("mine") == other, 0).when(F.col("mine") < other, 1).otherwise(2).alias("side"),
-                     F.struct("group", F.least("mine", other).alias("i"), F.greatest("mine", other).alias("j")).alias("cell")))
+    blocks = members.groupBy("group").agg(F.count("*").alias("sets"), F.greatest(
+        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_NGRAMS)).alias("blocks"))
+    by_size = Window.partitionBy("group").orderBy("n", "key")
+    members = members.join(blocks, "group").withColumn(
+        "mine", F.floor((F.row_number().over(by_size) - 1) * F.col("blocks") / F.col("sets")))
+    ranges = members.groupBy("group", "mine").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    larger = ranges.select("group", F.col("mine").alias("other"), F.col("least").alias("from"))
+    pairs = ranges.join(larger, "group").where(
+        (F.col("mine") <= F.col("other")) & (F.col("from") * percent <= F.col("most") * 100)).select("group", "mine", "other")
+    pairs = pairs.unionByName(pairs.where("mine < other").select(
+        "group", F.col("other").alias("mine"), F.col("mine").alias("other")))
+    mine, other = F.col("mine"), F.col("other")
+    cells = members.join(pairs, ["group", "mine"]).select(
+        "id", "key", "copies", F.when(mine == other, 0).when(mine < other, 1).otherwise(2).alias("side"),
+        F.struct("group", F.least(mine, other).alias("i"), F.greatest(mine, other).alias("j")).alias("cell"))
     linked = stored(
         with_key_in(docs, members, "id").join(cells, "id").select(F.xxhash64("cell").alias("cell"), "side", "key", "copies", "text")
         .repartition("cell").sortWithinPartitions("cell")
