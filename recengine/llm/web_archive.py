@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recengine.llm.common import as_bytes, table
+from recengine.llm.common import as_bytes, stored, table
 from recengine.session import job_folder
 
 SEGMENT = 16_384  # bytes of a record's content, at most
@@ -199,9 +199,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the archives hold of every page after writing all pages and reading them back."""
     path = job_folder(spark, "web-archives")
     write_archives(table(spark, data_dir, "pages"), path)
-    records = read_archives(spark, path).select(
+    records = stored(read_archives(spark, path).select(
         "id", "type", "key", "refers_to", "whole", F.length("payload").cast("long").alias("bytes"),
-        F.sha2("payload", 256).alias("sha256"))
+        F.sha2("payload", 256).alias("sha256")), "archived-pages")
     stored_pages = records.where("type = 'response'").groupBy("id").agg(
         F.first("key").alias("first"), F.first("bytes").alias("first_bytes"), F.first("sha256").alias("first_sha256"))
     return (records.join(stored_pages.withColumnRenamed("id", "refers_to"), "refers_to", "left")
