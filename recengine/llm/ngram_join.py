@@ -5,7 +5,9 @@ divided into groups of three parts, and a document signs each pair of parts of
 each group with a digest of the n-grams it has there. Two sets of one size band
 that are similar enough differ in so few n-grams that some group holds at most
 one difference, so two of its three parts, and hence a signature, are equal.
-Documents that share signatures are then compared exactly.
+Documents that share signatures are then compared exactly. Common passages may join
+many other documents into one group of candidates; large groups are signed again
+with other parts, which similar documents survive and chance partners rarely do.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from recengine.llm.common import as_bytes, connected_components, stored, table,
 BAND = 1.3  # sizes of one band lie within this ratio
 BLOCK_SETS = 1024  # sets compared with each other in one task
 BLOCK_NGRAMS = 2_000_000  # n-grams of such a block
+LEAST_NGRAMS = 2  # in a pair of parts that tells a document apart
 
 
 @lru_cache(maxsize=None)
@@ -46,18 +49,20 @@ def _bands(percent: int, size: int) -> list[tuple[int, int]]:
 
 def _spare(groups: int) -> int:
     """Groups beyond those that the differences can reach: enough that hardly any
-    document has an empty pair of parts in more groups than that."""
+    document has a nearly empty pair of parts in more groups than that."""
     return 2 + groups // 10
 
 
-def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of a sorted set of n-gram hashes.
+def signatures(grams: np.ndarray, percent: int, turn: int = 0) -> np.ndarray:
+    """Signatures of a sorted set of n-gram hashes. Each ``turn`` divides them differently.
 
-    The first groups with an empty pair of parts, as many as there are spare groups,
-    do not sign it: either another group agrees as well, or a later one with an
-    empty pair does. Signing them all would join most of the corpus into one group
+    The first groups with a nearly empty pair of parts, as many as there are spare
+    groups, do not sign it: either another group agrees as well, or a later one with
+    such a pair does. Signing them all would join most of the corpus into one group
     of candidates.
     """
+    if turn:
+        grams = np.sort(T.mix(grams + T.U64(turn)))
     out = []
     sums = np.zeros(len(grams) + 1, T.U64)
     np.cumsum(T.mix(grams ^ T.U64(0x5851F42D4C957F2D)), out=sums[1:])
@@ -68,9 +73,9 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
         cuts = np.searchsorted(grams, np.arange(1, 3 * groups, dtype=T.U64) * T.U64(step))
         cuts = np.concatenate([[0], cuts, [len(grams)]])
         parts = (sums[cuts[1:]] - sums[cuts[:-1]]).reshape(groups, 3)
-        filled = (np.diff(cuts) > 0).reshape(groups, 3)
+        counts = np.diff(cuts).reshape(groups, 3)
         place = (np.arange(groups, dtype=T.U64) + T.U64(band << 40)) * T.U64(3)
-        keep = filled | np.roll(filled, -1, axis=1)
+        keep = counts + np.roll(counts, -1, axis=1) >= LEAST_NGRAMS
         keep |= (np.cumsum((~keep).any(axis=1)) > spare)[:, None]
         for i in range(3):
             j = (i + 1) % 3
@@ -98,8 +103,12 @@ def _measure(n: int):
     return run
 
 
-def _sign(n: int, percent: int):
-    """Signatures of each different set; these rows are many and never stored."""
+def _sign(n: int, percent: int, turn: int):
+    """Signatures of each different set; these rows are many and never stored.
+
+    After the first turn, rows have the ``key`` of the wanted set and its ``group``,
+    and only sets of one group can share a signature.
+    """
     def rows(found: list) -> pa.RecordBatch:
         keys = np.repeat(np.array([key for key, _ in found], np.int64), [len(signs) for _, signs in found])
         return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.concatenate([s for _, s in found]))], ["key", "sign"])
@@ -107,12 +116,14 @@ def _sign(n: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen, found, size = set(), [], 0
-            for text in as_bytes(batch, "text"):
+            wanted = batch.column("key").to_pylist() if turn else [None] * len(batch)
+            groups = batch.column("group").to_numpy().view(T.U64) if turn else np.zeros(len(batch), T.U64)
+            for text, want, group in zip(as_bytes(batch, "text"), wanted, groups):
                 grams = T.shingles(text or b"", n)
                 key = _key(grams)
-                if len(grams) and key not in seen:
+                if len(grams) and key not in seen and want in (None, key):  # an id may stand for several texts
                     seen.add(key)
-                    found.append((key, signatures(grams, percent).view(np.int64)))
+                    found.append((key, T.mix(signatures(grams, percent, turn) ^ group).view(np.int64)))
                     size += len(found[-1][1])
                 if size > 200_000:
                     yield rows(found)
@@ -190,6 +201,34 @@ def _compare(n: int, percent: int):
     return run
 
 
+def _grouped(texts: DataFrame, n: int, percent: int, turn: int) -> DataFrame:
+    """``key`` and ``group`` of the sets that share signatures, directly or through others."""
+    shared = Window.partitionBy("sign")
+    candidates = (texts.mapInArrow(_sign(n, percent, turn), "key long, sign long")
+                  .select("key", F.min("key").over(shared).alias("least"))
+                  .where("key > least").select(F.col("key").alias("a"), F.col("least").alias("b")))
+    return connected_components(candidates, "ngram-candidates").withColumnsRenamed({"node": "key", "component": "group"})
+
+
+def _candidates(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFrame:
+    """The sets of ``classes`` that may have a link, with the ``group`` they may have it in.
+
+    Groups of more than one block are signed again as long as that at least halves them.
+    """
+    members = stored(classes.join(_grouped(docs.where("id is not null").select("text"), n, percent, 0), "key"), "ngram-members")
+    turn, before = 1, None
+    while True:
+        large = members.groupBy("group").agg(F.count("*").alias("sets")).where(F.col("sets") > BLOCK_SETS)
+        now = large.agg(F.sum("sets")).first()[0] or 0
+        if not now or before and 2 * now > before:
+            return members
+        again = members.join(large.select("group"), "group")
+        texts = with_key_in(docs, again, "id").join(again.select("id", "key", "group"), "id").select("key", "group", "text")
+        smaller = again.drop("group").join(_grouped(texts, n, percent, turn), "key")
+        members = stored(members.join(large, "group", "left_anti").unionByName(smaller.select(members.columns)), "ngram-members")
+        turn, before = turn + 1, now
+
+
 def jaccard_join(docs: DataFrame, n: int = 5, percent: int = 80,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Link documents whose sets of ``n``-word shingles have a Jaccard similarity
@@ -209,19 +248,17 @@ def jaccard_join(docs: DataFrame, n: int = 5, percent: int = 80,
     classes = stored(sets.where("key is not null").groupBy("key").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("n").alias("n")), "ngram-classes")
 
-    shared = Window.partitionBy("sign")
-    candidates = (docs.where("id is not null").mapInArrow(_sign(n, percent), "key long, sign long")
-                  .select("key", F.min("key").over(shared).alias("least"))
-                  .where("key > least").select(F.col("key").alias("a"), F.col("least").alias("b")))
-    groups = connected_components(candidates, "ngram-candidates").withColumnsRenamed(
-        {"node": "key", "component": "group"})
-
-    members = stored(classes.join(groups, "key"), "ngram-members")
-    blocks = members.groupBy("group").agg(F.count("*").alias("sets"), F.greatest(
-        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_NGRAMS)).alias("blocks"))
-    by_size = Window.partitionBy("group").orderBy("n", "key")
-    members = members.join(blocks, "group").withColumn(
-        "mine", F.floor((F.row_number().over(by_size) - 1) * F.col("blocks") / F.col("sets")))
+    members = _candidates(docs, classes, n, percent)
+    # Blocks in the order of size, from the number of sets of each size; equal sizes are spread by hash.
+    whole = Window.partitionBy("group")
+    sizes = members.groupBy("group", "n").agg(F.count("*").alias("same")).select(
+        "group", "n", "same", F.sum("same").over(whole).alias("sets"),
+        (F.sum("same").over(whole.orderBy("n")) - F.col("same")).alias("smaller"),
+        F.sum(F.col("same") * F.col("n")).over(whole).alias("grams"))
+    blocks = F.greatest(F.ceil(F.col("sets") / BLOCK_SETS), F.ceil(F.col("grams") / BLOCK_NGRAMS))
+    spread = F.pmod(F.xxhash64("key"), F.lit(1 << 20)) / (1 << 20)
+    members = members.join(sizes, ["group", "n"]).select(
+        *members.columns, F.floor((F.col("smaller") + F.col("same") * spread) * blocks / F.col("sets")).alias("mine"))
     ranges = members.groupBy("group", "mine").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     larger = ranges.select("group", F.col("mine").alias("other"), F.col("least").alias("from"))
     pairs = ranges.join(larger, "group").where(

@@ -76,7 +76,8 @@ def test_similar_sets_share_a_signature():
             drop = int(rng.integers(0, size * 15 // 185 + 1))
             two = np.unique(np.concatenate([one[drop:], rng.integers(0, 2**63, drop).astype(np.uint64)]))
             if drop and 100 * (size - drop) >= 85 * (size + drop):
-                assert np.intersect1d(signatures(one, 85), signatures(two, 85)).size
+                for turn in (0, 1, 2):
+                    assert np.intersect1d(signatures(one, 85, turn), signatures(two, 85, turn)).size
 
 
 def test_word_hashes():
