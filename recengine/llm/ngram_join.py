@@ -26,7 +26,8 @@ from recengine.llm.common import as_bytes, connected_components, stored, table,
 BAND = 1.3  # sizes of one band lie within this ratio
 BLOCK_SETS = 1024  # sets compared with each other in one task
 BLOCK_NGRAMS = 2_000_000  # n-grams of such a block
-LEAST_NGRAMS = 2  # in a pair of parts that tells a document apart
+COMMON = 500  # n-grams of more than one in so many documents do not tell a document apart
+SLOTS = 1 << 20  # counters of documents by n-gram; n-grams share them, so the table has a fixed size
 
 
 @lru_cache(maxsize=None)
@@ -49,20 +50,28 @@ def _bands(percent: int, size: int) -> list[tuple[int, int]]:
 
 def _spare(groups: int) -> int:
     """Groups beyond those that the differences can reach: enough that hardly any
-    document has a nearly empty pair of parts in more groups than that."""
+    document has a pair of parts that tells nothing in more groups than that."""
     return 2 + groups // 10
 
 
-def signatures(grams: np.ndarray, percent: int, turn: int = 0) -> np.ndarray:
+def _slots(grams: np.ndarray) -> np.ndarray:
+    return (grams & T.U64(SLOTS - 1)).astype(np.int64)
+
+
+def signatures(grams: np.ndarray, percent: int, turn: int = 0, common: np.ndarray | None = None) -> np.ndarray:
     """Signatures of a sorted set of n-gram hashes. Each ``turn`` divides them differently.
 
-    The first groups with a nearly empty pair of parts, as many as there are spare
-    groups, do not sign it: either another group agrees as well, or a later one with
-    such a pair does. Signing them all would join most of the corpus into one group
-    of candidates.
+    The first groups with a pair of parts that holds only ``common`` n-grams or none,
+    as many as there are spare groups, do not sign it: either another group agrees as
+    well, or a later one with such a pair does. Signing them all would join most of
+    the corpus into one group of candidates.
     """
+    telling = np.ones(len(grams), bool) if common is None else ~common[_slots(grams)]
     if turn:
-        grams = np.sort(T.mix(grams + T.U64(turn)))
+        grams = T.mix(grams + T.U64(turn))
+        order = np.argsort(grams)
+        grams, telling = grams[order], telling[order]
+    before = np.concatenate([[0], np.cumsum(telling)])
     out = []
     sums = np.zeros(len(grams) + 1, T.U64)
     np.cumsum(T.mix(grams ^ T.U64(0x5851F42D4C957F2D)), out=sums[1:])
@@ -73,9 +82,9 @@ def signatures(grams: np.ndarray, percent: int, turn: int = 0) -> np.ndarray:
         cuts = np.searchsorted(grams, np.arange(1, 3 * groups, dtype=T.U64) * T.U64(step))
         cuts = np.concatenate([[0], cuts, [len(grams)]])
         parts = (sums[cuts[1:]] - sums[cuts[:-1]]).reshape(groups, 3)
-        counts = np.diff(cuts).reshape(groups, 3)
+        tells = (np.diff(before[cuts]) > 0).reshape(groups, 3)
         place = (np.arange(groups, dtype=T.U64) + T.U64(band << 40)) * T.U64(3)
-        keep = counts + np.roll(counts, -1, axis=1) >= LEAST_NGRAMS
+        keep = tells | np.roll(tells, -1, axis=1)
         keep |= (np.cumsum((~keep).any(axis=1)) > spare)[:, None]
         for i in range(3):
             j = (i + 1) % 3
@@ -90,20 +99,43 @@ def _key(grams: np.ndarray) -> int:
 
 
 def _measure(n: int):
-    """Size and digest of each document's set."""
+    """Size and digest of each document's set; and in a last row of each task, the
+    number of its documents by n-gram."""
+    names = ["id", "n", "key", "counts"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int32)
         for batch in batches:
             sizes, keys = [], []
             for at, text in zip(batch.column("id").to_pylist(), as_bytes(batch, "text")):
                 grams = T.shingles(text or b"", n)
                 sizes.append(len(grams))
+                counts[_slots(grams)] += 1
                 keys.append(None if at is None else _key(grams if len(grams) else np.array([at]).astype(T.U64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())], ["id", "n", "key"])
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.nulls(len(keys), pa.binary())], names)
+        yield pa.RecordBatch.from_arrays([*(pa.nulls(1, pa.int64()),) * 3, pa.array([counts.tobytes()], pa.binary())], names)
     return run
 
 
-def _sign(n: int, percent: int, turn: int):
+def _common(counts: DataFrame, documents: int) -> np.ndarray:
+    """Whether the n-grams of each counter are common, from the counts of all tasks."""
+    def add(kind):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(SLOTS, np.int64)
+            for batch in batches:
+                for data in batch.column("counts"):
+                    total += np.frombuffer(data.as_buffer(), kind)
+            yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
+        return run
+
+    rows = (counts.mapInArrow(add(np.int32), "counts binary").repartition(4)
+            .mapInArrow(add(np.int64), "counts binary").collect())
+    total = sum((np.frombuffer(r.counts, np.int64) for r in rows), np.zeros(SLOTS, np.int64))
+    return total > documents / COMMON + 10
+
+
+def _sign(n: int, percent: int, turn: int, common: np.ndarray):
     """Signatures of each different set; these rows are many and never stored.
 
     After the first turn, rows have the ``key`` of the wanted set and its ``group``,
@@ -123,7 +155,7 @@ def _sign(n: int, percent: int, turn: int):
                 key = _key(grams)
                 if len(grams) and key not in seen and want in (None, key):  # an id may stand for several texts
                     seen.add(key)
-                    found.append((key, T.mix(signatures(grams, percent, turn) ^ group).view(np.int64)))
+                    found.append((key, T.mix(signatures(grams, percent, turn, common) ^ group).view(np.int64)))
                     size += len(found[-1][1])
                 if size > 200_000:
                     yield rows(found)
@@ -201,21 +233,21 @@ def _compare(n: int, percent: int):
     return run
 
 
-def _grouped(texts: DataFrame, n: int, percent: int, turn: int) -> DataFrame:
+def _grouped(texts: DataFrame, n: int, percent: int, turn: int, common: np.ndarray) -> DataFrame:
     """``key`` and ``group`` of the sets that share signatures, directly or through others."""
     shared = Window.partitionBy("sign")
-    candidates = (texts.mapInArrow(_sign(n, percent, turn), "key long, sign long")
+    candidates = (texts.mapInArrow(_sign(n, percent, turn, common), "key long, sign long")
                   .select("key", F.min("key").over(shared).alias("least"))
                   .where("key > least").select(F.col("key").alias("a"), F.col("least").alias("b")))
     return connected_components(candidates, "ngram-candidates").withColumnsRenamed({"node": "key", "component": "group"})
 
 
-def _candidates(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFrame:
+def _candidates(docs: DataFrame, classes: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
     """The sets of ``classes`` that may have a link, with the ``group`` they may have it in.
 
     Groups of more than one block are signed again as long as that at least halves them.
     """
-    members = stored(classes.join(_grouped(docs.where("id is not null").select("text"), n, percent, 0), "key"), "ngram-members")
+    members = stored(classes.join(_grouped(docs.where("id is not null").select("text"), n, percent, 0, common), "key"), "ngram-members")
     turn, before = 1, None
     while True:
         large = members.groupBy("group").agg(F.count("*").alias("sets")).where(F.col("sets") > BLOCK_SETS)
@@ -224,7 +256,7 @@ def _candidates(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> Da
             return members
         again = members.join(large.select("group"), "group")
         texts = with_key_in(docs, again, "id").join(again.select("id", "key", "group"), "id").select("key", "group", "text")
-        smaller = again.drop("group").join(_grouped(texts, n, percent, turn), "key")
+        smaller = again.drop("group").join(_grouped(texts, n, percent, turn, common), "key")
         members = stored(members.join(large, "group", "left_anti").unionByName(smaller.select(members.columns)), "ngram-members")
         turn, before = turn + 1, now
 
@@ -244,11 +276,13 @@ def jaccard_join(docs: DataFrame, n: int = 5, percent: int = 80,
     only blocks whose sizes allow a link are compared.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = stored(docs.mapInArrow(_measure(n), "id long, n long, key long"), "ngram-sets")
+    measured = stored(docs.mapInArrow(_measure(n), "id long, n long, key long, counts binary"), "ngram-sets")
+    sets = measured.where("counts is null").drop("counts")
+    common = _common(measured.where("counts is not null").select("counts"), sets.count())
     classes = stored(sets.where("key is not null").groupBy("key").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("n").alias("n")), "ngram-classes")
 
-    members = _candidates(docs, classes, n, percent)
+    members = _candidates(docs, classes, n, percent, common)
     # Blocks in the order of size, from the number of sets of each size; equal sizes are spread by hash.
     whole = Window.partitionBy("group")
     sizes = members.groupBy("group", "n").agg(F.count("*").alias("same")).select(

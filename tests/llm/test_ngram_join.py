@@ -70,6 +70,7 @@ def test_empty_table_and_rows_without_id(spark):
 
 def test_similar_sets_share_a_signature():
     rng = np.random.default_rng(5)
+    common = rng.random(1 << 20) < 0.3
     for size in (7, 12, 30, 100, 900):
         for _ in range(40):
             one = np.unique(rng.integers(0, 2**63, size).astype(np.uint64))
@@ -77,7 +78,8 @@ def test_similar_sets_share_a_signature():
             two = np.unique(np.concatenate([one[drop:], rng.integers(0, 2**63, drop).astype(np.uint64)]))
             if drop and 100 * (size - drop) >= 85 * (size + drop):
                 for turn in (0, 1, 2):
-                    assert np.intersect1d(signatures(one, 85, turn), signatures(two, 85, turn)).size
+                    for known in (None, common, common | True):
+                        assert np.intersect1d(signatures(one, 85, turn, known), signatures(two, 85, turn, known)).size
 
 
 def test_word_hashes():
