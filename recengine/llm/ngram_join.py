@@ -28,6 +28,7 @@ BLOCK_SETS = 1024  # sets compared with each other in one task
 BLOCK_NGRAMS = 2_000_000  # n-grams of such a block
 COMMON = 500  # n-grams of more than one in so many documents do not tell a document apart
 SLOTS = 1 << 20  # counters of documents by n-gram; n-grams share them, so the table has a fixed size
+PARTS = 16  # of that table, each summed in a task of its own
 
 
 @lru_cache(maxsize=None)
@@ -99,9 +100,9 @@ def _key(grams: np.ndarray) -> int:
 
 
 def _measure(n: int):
-    """Size and digest of each document's set; and in a last row of each task, the
-    number of its documents by n-gram."""
-    names = ["id", "n", "key", "counts"]
+    """Size and digest of each document's set; and in the last rows of each task, the
+    number of its documents by n-gram, one row for each part of the counters."""
+    names = ["id", "n", "key", "part", "counts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SLOTS, np.int32)
@@ -113,26 +114,37 @@ def _measure(n: int):
                 counts[_slots(grams)] += 1
                 keys.append(None if at is None else _key(grams if len(grams) else np.array([at]).astype(T.U64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.nulls(len(keys), pa.binary())], names)
-        yield pa.RecordBatch.from_arrays([*(pa.nulls(1, pa.int64()),) * 3, pa.array([counts.tobytes()], pa.binary())], names)
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                 pa.nulls(len(keys), pa.int64()), pa.nulls(len(keys), pa.binary())], names)
+        yield pa.RecordBatch.from_arrays(
+            [*(pa.nulls(PARTS, pa.int64()),) * 3, pa.array(range(PARTS), pa.int64()),
+             pa.array([part.tobytes() for part in counts.reshape(PARTS, -1)], pa.binary())], names)
     return run
 
 
 def _common(counts: DataFrame, documents: int) -> np.ndarray:
-    """Whether the n-grams of each counter are common, from the counts of all tasks."""
-    def add(kind):
+    """Whether the n-grams of each counter are common, as packed bits, from the
+    counts of all tasks. Only these bits, 128 KB, reach the driver."""
+    limit = documents / COMMON + 10
+
+    def add(kind, result):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(SLOTS, np.int64)
+            totals = {}
             for batch in batches:
-                for data in batch.column("counts"):
+                for part, data in zip(batch.column("part").to_pylist(), batch.column("counts")):
+                    total = totals.setdefault(part, np.zeros(SLOTS // PARTS, np.int64))
                     total += np.frombuffer(data.as_buffer(), kind)
-            yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
+            for part, total in totals.items():
+                yield pa.RecordBatch.from_pydict({"part": [part], "counts": [result(total).tobytes()]})
         return run
 
-    rows = (counts.mapInArrow(add(np.int32), "counts binary").repartition(4)
-            .mapInArrow(add(np.int64), "counts binary").collect())
-    total = sum((np.frombuffer(r.counts, np.int64) for r in rows), np.zeros(SLOTS, np.int64))
-    return total > documents / COMMON + 10
+    schema = "part long, counts binary"
+    rows = (counts.mapInArrow(add(np.int32, lambda total: total), schema).repartition("part")
+            .mapInArrow(add(np.int64, lambda total: np.packbits(total > limit)), schema).collect())
+    bits = np.zeros((PARTS, SLOTS // PARTS // 8), np.uint8)
+    for row in rows:
+        bits[row.part] = np.frombuffer(row.counts, np.uint8)
+    return bits.ravel()
 
 
 def _sign(n: int, percent: int, turn: int, common: np.ndarray):
@@ -146,6 +158,7 @@ def _sign(n: int, percent: int, turn: int, common: np.ndarray):
         return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.concatenate([s for _, s in found]))], ["key", "sign"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_common = np.unpackbits(common).astype(bool)
         for batch in batches:
             seen, found, size = set(), [], 0
             wanted = batch.column("key").to_pylist() if turn else [None] * len(batch)
@@ -155,7 +168,7 @@ def _sign(n: int, percent: int, turn: int, common: np.ndarray):
                 key = _key(grams)
                 if len(grams) and key not in seen and want in (None, key):  # an id may stand for several texts
                     seen.add(key)
-                    found.append((key, T.mix(signatures(grams, percent, turn, common) ^ group).view(np.int64)))
+                    found.append((key, T.mix(signatures(grams, percent, turn, is_common) ^ group).view(np.int64)))
                     size += len(found[-1][1])
                 if size > 200_000:
                     yield rows(found)
@@ -276,9 +289,9 @@ def jaccard_join(docs: DataFrame, n: int = 5, percent: int = 80,
     only blocks whose sizes allow a link are compared.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    measured = stored(docs.mapInArrow(_measure(n), "id long, n long, key long, counts binary"), "ngram-sets")
-    sets = measured.where("counts is null").drop("counts")
-    common = _common(measured.where("counts is not null").select("counts"), sets.count())
+    measured = stored(docs.mapInArrow(_measure(n), "id long, n long, key long, part long, counts binary"), "ngram-sets")
+    sets = measured.where("part is null").drop("part", "counts")
+    common = _common(measured.where("part is not null").select("part", "counts"), sets.count())
     classes = stored(sets.where("key is not null").groupBy("key").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("n").alias("n")), "ngram-classes")
 
