@@ -170,3 +170,36 @@ def genre_onehot(catalog: DataFrame, exclude: str = "(no genres listed)") -> Dat
                     F.transform("genre_names",
                                 lambda g: F.when(F.array_contains("gl", g), 1).otherwise(0))
                     .alias("flags")))
+
+
+def genre_shares(recs: DataFrame, clean: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Share of each genre among served recommendations and among ratings.
+
+    Both sides are counted per movie before the catalogue adds the genres, so a
+    popular movie or genre never gathers rows in one task.
+    """
+    rows = (recs.distinct().select("movieId", F.lit(1).alias("served"), F.lit(0).alias("rated"))
+            .unionByName(clean.select("movieId", F.lit(0).alias("served"), F.lit(1).alias("rated"))))
+    counts = [F.sum("served").alias("served"), F.sum("rated").alias("rated")]
+    genres = (rows.groupBy("movieId").agg(*counts).join(catalog.select("movieId", "genres"), "movieId")
+              .select(F.explode(genre_list("genres")).alias("genre"), "served", "rated")
+              .groupBy("genre").agg(*counts))
+    every = Window.partitionBy(F.lit(0))  # one row per genre
+    served = F.coalesce(F.try_divide("served", F.sum("served").over(every)), F.lit(0.0))
+    rated = F.coalesce(F.try_divide("rated", F.sum("rated").over(every)), F.lit(0.0))
+    return (genres.select("genre", F.col("served").alias("n_served"), F.col("rated").alias("n_rated"),
+                          served.alias("served_share"), rated.alias("rated_share"))
+            .filter((F.col("n_served") > 0) | (F.col("n_rated") > 0))
+            .withColumn("share_diff", F.col("served_share") - F.col("rated_share")))
+
+
+def release_diff(served: DataFrame, new: DataFrame) -> DataFrame:
+    """Per user: distinct movies served now, in the new lists, and in both."""
+    def side(recs: DataFrame, is_new: int) -> DataFrame:
+        known = F.col("movieId").isNotNull().cast("int")
+        return recs.select("userId", "movieId", (known * (1 - is_new)).alias("old"), (known * is_new).alias("new"))
+
+    return (side(served, 0).unionByName(side(new, 1)).filter(F.col("userId").isNotNull())
+            .groupBy("userId", "movieId").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+            .groupBy("userId").agg(F.sum("old").alias("n_served"), F.sum("new").alias("n_new"),
+                                   F.sum(F.col("old") * F.col("new")).alias("n_kept")))

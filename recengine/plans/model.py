@@ -16,6 +16,7 @@ from recengine.operators import clean as C
 from recengine.operators import explore as X
 from recengine.operators import features as FT
 from recengine.operators import neighbors as N
+from recengine.operators import serving as S
 from recengine.operators.common import attach_row
 from recengine.operators.topk import blocked_topk
 from recengine.plans import inputs
@@ -227,3 +228,16 @@ def compare_recommenders(spark: SparkSession, data_dir: str, n: int = 3) -> Data
     als = (A.top_unseen(model, mine.select("userId").distinct(), clean, catalog, n)
            .select("userId", F.lit("als").alias("method"), "rank", "movieId", "title", "score"))
     return history.unionByName(content).unionByName(als)
+
+
+def recs_release_diff(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Train and export new lists, then compare them per user with those served now."""
+    als_train_export(spark, data_dir, out_root=out_root)
+    return compare_release(spark, data_dir, output_root(spark, out_root, data_dir))
+
+
+def compare_release(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """The lists last exported under ``root`` against the served ones. Only reads; a
+    missing export counts as empty."""
+    new = sinks.read_latest(spark, root, "recommendations", schemas.SERVED_RECS_SCHEMA)
+    return S.release_diff(inputs.tables(spark, data_dir).served_recs(), new)

@@ -3,6 +3,7 @@
 import pytest
 
 from recengine.operators import explore, features, neighbors
+from recengine.operators import serving as serving_ops
 from recengine.plans import model, profiles, serving
 from recengine.sources import schemas, sinks
 
@@ -72,3 +73,15 @@ def test_metrics_and_changed_ratings(spark, data_root, tmp_path):
     shutil.copy(next((tmp_path / "half").glob("part-*")), folder / "movie_ratings.parquet")
     spark.catalog.refreshByPath(str(folder))
     assert model.trained(spark, str(folder))[0] is not first[0]
+
+
+def test_release_against_served_lists(spark, tmp_path):
+    recs = "userId long, movieId long"
+    served = spark.createDataFrame([(1, 1), (1, 1), (1, 2), (2, 5), (None, 1)], recs)
+    new = spark.createDataFrame([(1, 2), (1, 3), (1, 4), (3, 1), (3, 1)], recs)
+    got = sorted(tuple(r) for r in serving_ops.release_diff(served, new).collect())
+    assert got == [(1, 2, 3, 1), (2, 1, 0, 0), (3, 0, 1, 0)]
+    rows = [(1, 1, 7, "t", "g", 4.0), (2, 1, 8, "t", "g", 4.0)]
+    spark.createDataFrame(rows, schemas.SERVED_RECS_SCHEMA).write.parquet(f"{tmp_path}/served_recs.parquet")
+    got = sorted(tuple(r) for r in model.compare_release(spark, str(tmp_path), f"{tmp_path}/none").collect())
+    assert got == [(1, 1, 0, 0), (2, 1, 0, 0)]
