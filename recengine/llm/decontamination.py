@@ -1,10 +1,9 @@
 """Benchmark items that leaked into documents, verbatim or paraphrased.
 
-Passages of all documents are weighted by TF-IDF over the telling words of the
-benchmark, and a randomised singular value decomposition of this matrix, gathered
-in Spark, gives a latent space. Passages whose cosine with an item is high there
-are candidates. A candidate is a leak if a long part of the item occurs in the
-document in the same order, its answer included.
+A document holds an item if a long part of the item's words occurs close together
+in the same order, its answer included. As a leak lacks only some of the words, a
+known number of the item's rarer ones must occur near each other, whichever were
+replaced. The common subsequence is measured wherever they do.
 """
 
 from __future__ import annotations
@@ -20,13 +19,10 @@ from pyspark.sql import functions as F
 from recengine.llm import text as T
 from recengine.llm.common import as_bytes, table
 
-STRIDE = 16  # words between the starts of passages
-PASSAGE = 2  # strides in a passage
 GROUP_WORDS = 400_000  # words handled at once
-TERMS = 8  # telling words of an item: its rarest ones in the corpus
-RANK = 256  # dimensions of the latent space, at most
-COSINE = 0.6
+ROOM = 32  # words that a leak may have more than its item
 SHARED = 0.6  # part of an item's words that a leak holds in order
+RARE = 0.2  # part of an item's words that must be found as rare ones first; affects the speed only
 ANSWER = 0.25  # closing part of an item that counts as its answer if none is given
 ITEMS = 5000  # items searched for in one pass over the documents
 
@@ -36,8 +32,10 @@ class _Items:
     ids: np.ndarray
     words: list[np.ndarray]
     answers: list[np.ndarray]
-    terms: np.ndarray  # sorted hashes of the telling words
-    weights: np.ndarray  # their squared inverse document frequencies, so that common words count little
+    terms: np.ndarray  # sorted hashes of the rare words of all items
+    holders: np.ndarray  # items with each term, term by term
+    firsts: np.ndarray  # where those of each term begin, and the end
+    needed: np.ndarray  # places of its rare words that a leak of each item has at least
 
 
 def _places(terms: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,34 +61,6 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.n
         yield ids, words
 
 
-@dataclass
-class _Strides:
-    """The telling words of some texts, by stride. Texts lie a stride apart."""
-
-    terms: np.ndarray  # which term, for each place where one stands
-    firsts: np.ndarray  # first of these places in each stride that has any
-    number: np.ndarray  # of that stride
-    text: np.ndarray  # its text
-    follows: np.ndarray  # whether the stride just before it has terms as well
-
-    @classmethod
-    def of(cls, words: list[np.ndarray], terms: np.ndarray) -> _Strides:
-        lengths = np.array([len(w) for w in words])
-        before = np.cumsum(lengths) - lengths
-        strides = lengths // STRIDE + 2
-        base = np.cumsum(strides) - strides
-        where, which = _places(terms, np.concatenate(words))
-        text = np.searchsorted(before, where, "right") - 1
-        number = base[text] + (where - before[text]) // STRIDE
-        firsts = np.flatnonzero(np.diff(number, prepend=-1))
-        number = number[firsts]
-        return cls(which, firsts, number - base[text[firsts]], text[firsts], np.diff(number, prepend=-9) == 1)
-
-    def sums(self, of_terms: np.ndarray) -> np.ndarray:
-        """Sum of the terms' rows over each stride."""
-        return np.add.reduceat(of_terms[self.terms], self.firsts) if len(self.firsts) else np.zeros((0, of_terms.shape[1]), "f4")
-
-
 def _sum_arrays(docs: DataFrame, of_texts, shape: tuple[int, ...]) -> np.ndarray:
     """Sum of an array of fixed shape over all texts, added up in two steps.
     ``of_texts`` adds the share of some texts to an array."""
@@ -112,7 +82,7 @@ def _sum_arrays(docs: DataFrame, of_texts, shape: tuple[int, ...]) -> np.ndarray
 
 
 def _load(rows: list, docs: DataFrame) -> _Items:
-    """Items with their telling words, by document frequency in the corpus."""
+    """Items with their rare words, by document frequency in the corpus."""
     words = [T.words(T.utf8(r.text), letters=True)[0] for r in rows]
     answers = [T.words(T.utf8(r.answer), letters=True)[0] if r.answer else w[int(len(w) * (1 - ANSWER)):]
                for r, w in zip(rows, words)]
@@ -121,90 +91,94 @@ def _load(rows: list, docs: DataFrame) -> _Items:
     def count(words, total):
         where, which = _places(every, np.concatenate(words))
         text = np.searchsorted(np.cumsum([len(w) for w in words]), where, "right")
-        total[:-1] += np.bincount(np.unique(text * len(every) + which) % len(every), minlength=len(every))
-        total[-1] += len(words)
-
-    numbers = _sum_arrays(docs, count, (len(every) + 1,))
-    idf = np.log((numbers[-1] + 1) / (numbers[:-1] + 0.5))
-    chosen = np.zeros(len(every), bool)
-    for w in words:
-        own = np.unique(np.searchsorted(every, w))
-        chosen[own[np.argsort(-idf[own], kind="stable")[:TERMS]]] = True
-    return _Items(np.array([r.id for r in rows]), words, answers, every[chosen], np.maximum(idf[chosen], 0.1) ** 2)
-
-
-def _latent_space(docs: DataFrame, items: _Items) -> np.ndarray:
-    """Weighted directions of the terms: the leading right singular vectors of the
-    passages' TF-IDF matrix, from its product with a random matrix."""
-    n = len(items.terms)
-    rank = min(n, RANK)
-    random = (np.random.default_rng(0).standard_normal((n, rank)) * items.weights[:, None]).astype("f4")
-
-    def multiply(words, total):
-        strides = _Strides.of(words, items.terms)
-        if not len(strides.firsts):
-            return
-        # A stride is in two passages: with the one before it and with the one after it.
-        own = strides.sums(random)
-        both = 2 * own
-        late = np.flatnonzero(strides.follows)
-        both[late] += own[late - 1]
-        both[late - 1] += own[late]
-        rows = np.repeat(np.arange(len(own)), np.diff(strides.firsts, append=len(strides.terms)))
-        order = np.argsort(strides.terms, kind="stable")
-        terms = strides.terms[order]
-        firsts = np.flatnonzero(np.diff(terms, prepend=-1))
-        total[terms[firsts]] += np.add.reduceat(both[rows[order]], firsts)
-
-    sketch = _sum_arrays(docs, multiply, (n, rank))
-    multiply(items.words, sketch)  # the items are passages as well
-    return (np.linalg.qr(sketch * items.weights[:, None])[0] * items.weights[:, None]).astype("f4")
+        total += np.bincount(np.unique(text * len(every) + which) % len(every), minlength=len(every))
+
+    return _with_rare_words(np.array([r.id for r in rows]), words, answers, every, _sum_arrays(docs, count, (len(every),)))
+
+
+def _with_rare_words(ids: np.ndarray, words: list, answers: list, every: np.ndarray, frequency: np.ndarray) -> _Items:
+    """Choose the rare words of each item: so many that a leak, which lacks some
+    words at most, still has ``needed`` of them."""
+    terms, holders, needed = [], [], []
+    for i, w in enumerate(words):
+        own, times = np.unique(np.searchsorted(every, w), return_counts=True)
+        rarest = np.argsort(frequency[own], kind="stable")
+        lacks = len(w) - least_shared(len(w))
+        sizes = np.cumsum(times[rarest])
+        last = int(np.searchsorted(sizes, min(len(w), lacks + max(1, round(RARE * len(w))))))
+        terms.append(own[rarest[:last + 1]])
+        holders.append(np.full(last + 1, i))
+        needed.append(int(sizes[last]) - lacks)
+    terms, holders = np.concatenate(terms), np.concatenate(holders)
+    order = np.argsort(terms, kind="stable")
+    chosen, firsts = np.unique(terms[order], return_index=True)
+    return _Items(ids, words, answers, every[chosen], holders[order], np.append(firsts, len(order)), np.array(needed))
+
+
+def least_shared(n: int) -> int:
+    """Words in order that a leak of an item of ``n`` words has at least."""
+    return next(k for k in range(int(SHARED * n), n + 1) if k / n >= SHARED)
+
+
+def _bits(words: np.ndarray) -> dict[int, int]:
+    """Places of each word, as the bits of a number."""
+    bits: dict[int, int] = {}
+    for i, word in enumerate(words.tolist()):
+        bits[word] = bits.get(word, 0) | 1 << i
+    return bits
+
+
+def _common(bits: dict[int, int], n: int, two: list[int]) -> int:
+    """Length of the longest common subsequence of ``n`` words, given by their
+    places, and ``two``. Each step updates a whole row of the usual table, whose
+    increases are the zeros of ``row``."""
+    full = row = (1 << n) - 1
+    for word in two:
+        if word in bits:
+            met = row & bits[word]
+            row = (row + met | row - met) & full
+    return n - row.bit_count()
 
 
 def common_subsequence(one: np.ndarray, two: np.ndarray) -> int:
     """Length of the longest common subsequence."""
-    best = np.zeros(len(two) + 1, np.int64)
-    for x in one:
-        longer = np.maximum(best[1:], best[:-1] + (two == x))
-        best[1:] = np.maximum.accumulate(longer)
-    return int(best[-1])
-
-
-def _search(items: _Items, space: np.ndarray):
-    vectors = np.array([space[_places(items.terms, w)[1]].sum(0) for w in items.words], "f4")
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-12
-
-    def leak(i: int, start: int, hashes: np.ndarray) -> tuple[int, int, float] | None:
-        """Where item ``i`` lies near a passage, and how much of it, if it does."""
-        item, answer = items.words[i], items.answers[i]
-        lo = max(0, start - len(item))
-        near = hashes[lo:start + PASSAGE * STRIDE + len(item)]
-        own = np.flatnonzero(np.isin(near, item))
-        if len(own) < SHARED * len(item):
-            return None
-        share = common_subsequence(item, near) / len(item)
-        if share < SHARED or 2 * common_subsequence(answer, near) < len(answer):
-            return None
-        return lo + int(own[0]), lo + int(own[-1]) + 1, share
-
+    return _common(_bits(one), len(one), two.tolist())
+
+
+def _candidates(items: _Items, words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, item and place of each rare word that enough others of its item follow closely."""
+    lengths = np.array([len(w) for w in words])
+    before = np.cumsum(lengths) - lengths
+    where, which = _places(items.terms, np.concatenate(words))
+    times = np.diff(items.firsts)[which]
+    place = np.repeat(where, times)
+    nth = np.arange(len(place)) - np.repeat(np.cumsum(times) - times, times)
+    item = items.holders[np.repeat(items.firsts[which], times) + nth]
+    order = np.argsort(item, kind="stable")
+    place, item = place[order], item[order]
+    text = np.searchsorted(before, place, "right") - 1
+    last = np.arange(len(place)) + items.needed[item] - 1
+    inside = np.flatnonzero(last < len(place))
+    last = last[inside]
+    reach = np.array([len(w) for w in items.words])[item[inside]] + ROOM
+    near = inside[(item[last] == item[inside]) & (text[last] == text[inside]) & (place[last] - place[inside] < reach)]
+    return text[near], item[near], place[near] - before[text[near]]
+
+
+def _search(items: _Items):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole, answers = [_bits(w) for w in items.words], [_bits(w) for w in items.answers]
         for ids, words in _groups(batches):
-            strides = _Strides.of(words, items.terms)
-            own = strides.sums(space)
-            pairs, late = own.copy(), np.flatnonzero(strides.follows)
-            pairs[late - 1] += own[late]
-            alone = np.flatnonzero(~strides.follows)  # passages that begin a stride before
             best: dict[tuple[int, int], tuple[int, int, float]] = {}
-            for vectors_of, rows in ((pairs, np.arange(len(own))), (own[alone], alone)):
-                for at in range(0, len(rows), 4096):
-                    near = vectors_of[at:at + 4096]
-                    near = near / (np.linalg.norm(near, axis=1, keepdims=True) + 1e-12)
-                    for p, i in np.argwhere(near @ vectors.T >= COSINE).tolist():
-                        row = rows[at + p]
-                        text = int(strides.text[row])
-                        found = leak(i, int(strides.number[row]) * STRIDE, words[text])
-                        if found and found[2] > best.get((text, i), (0, 0, 0))[2]:
-                            best[text, i] = found
+            for text, i, place in zip(*(x.tolist() for x in _candidates(items, words))):
+                n, lo = len(items.words[i]), max(0, place - len(items.words[i]))
+                near = words[text][lo:place + n + ROOM].tolist()
+                share = _common(whole[i], n, near) / n
+                if share < SHARED or share <= best.get((text, i), (0, 0, 0))[2]:
+                    continue
+                if 2 * _common(answers[i], len(items.answers[i]), near) >= len(items.answers[i]):
+                    own = [at for at, word in enumerate(near) if word in whole[i]]
+                    best[text, i] = lo + own[0], lo + own[-1] + 1, share
             rows = [(ids[text], int(items.ids[i]), *found) for (text, i), found in best.items()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(),) * 4 + (pa.float64(),))],
@@ -247,8 +221,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
 
 def _find_block(docs: DataFrame, rows: list) -> DataFrame:
-    items = _load(rows, docs)
-    return docs.mapInArrow(_search(items, _latent_space(docs, items)), LEAKS)
+    return docs.mapInArrow(_search(_load(rows, docs)), LEAKS)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

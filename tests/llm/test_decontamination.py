@@ -31,6 +31,21 @@ def test_copies_and_paraphrases_are_found(spark):
     assert all(r.end_word - r.first_word >= len(items[r.item_id]) * .6 for r in got)
 
 
+def test_paraphrases_without_the_rarest_words_are_found(spark):
+    rng = random.Random(5)
+    text = lambda n: [f"w{rng.randrange(300)}" for _ in range(n)]
+    docs, items = [text(200) for _ in range(100)], []
+    for n in range(20):
+        item = text(30)
+        item[1:24:3] = [f"rare{n}x{k}" for k in range(8)]
+        items.append((n, " ".join(item)))
+        item[1:24:3] = [f"other{n}x{k}" for k in range(8)]
+        docs[n][60:60] = item
+    frame = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    got = find_leaks(frame, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.id, r.item_id) for r in got} == {(n, n) for n in range(20)}
+
+
 def test_common_subsequence():
     a = lambda s: np.array([ord(c) for c in s])
     assert common_subsequence(a("abcbdab"), a("bdcaba")) == 4
