@@ -1,6 +1,7 @@
 """Interpolated modified Kneser-Ney language model over words.
 
-Spark counts words, then pairs of neighbouring words. The model is a set of
+Spark counts words, then runs of two words, of three and so on: each run is known
+by the place of the shorter run it continues and its last word. The model is a set of
 sorted arrays in the shared job folder, each file holding one range of keys.
 Workers map these files into memory, so all workers of a machine share one copy
 and read only the pages they need. A file system that cannot be mapped is copied
@@ -29,6 +30,7 @@ PART_TOKENS = 2_000_000  # tokens whose counts share a file, on average
 BATCH_TOKENS = 1_000_000  # tokens handled at once
 END = T.mix(np.array([1], T.U64))  # the token after the last word
 UNKNOWN = -1
+ORDER = 3  # words in the longest runs that documents are scored with
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
@@ -85,6 +87,17 @@ class SortedArrays:
                 places[mine] = np.where(same, at + self.before[i], UNKNOWN)
         return values[back], places[back]
 
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The keys at some places."""
+        out, files = np.empty(len(places), T.U64), np.searchsorted(self.before, places, "right") - 1
+        for i in np.unique(files):
+            mine = files == i
+            out[mine] = _mapped(self.keys[i], "u8")[places[mine] - self.before[i]]
+        return out
+
+    def __len__(self) -> int:
+        return int(self.before[-1] + len(_mapped(self.keys[-1], "u8"))) if self.keys else 0
+
 
 PACKED = "part int, keys binary, counts binary"
 
@@ -107,13 +120,15 @@ def _merge(pieces: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys[first], np.add.reduceat(counts.astype(np.int64), first)
 
 
-def _sum_counts(packed: DataFrame, least: np.ndarray, folder: str) -> tuple[SortedArrays, np.ndarray]:
+def _sum_counts(packed: DataFrame, least: np.ndarray, folder: str,
+                same: SortedArrays | None = None) -> tuple[SortedArrays, np.ndarray]:
     """Add up packed counts and store them. Also returns the sum of all counts and
-    how many keys have a count of 1, 2, 3 and 4."""
+    how many keys have a count of 1, 2, 3 and 4. If ``same`` has the same keys, its
+    files of keys are used."""
     def store(part, pieces):
         keys, counts = _merge(pieces)
         sizes = np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
-        return {"part": part, "keys": _save(folder, keys), "counts": _save(folder, counts.astype("u4")),
+        return {"part": part, "keys": "" if same else _save(folder, keys), "counts": _save(folder, counts.astype("u4")),
                 "n": len(keys), "stats": [int(counts.sum()), *sizes]}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +150,7 @@ def _sum_counts(packed: DataFrame, least: np.ndarray, folder: str) -> tuple[Sort
             .mapInArrow(run, "part long, keys string, counts string, n long, stats array<long>").collect())  # a row a file
     rows.sort(key=lambda r: r.part)
     sizes = np.array([r.n for r in rows], np.int64)
-    arrays = SortedArrays(least[[r.part for r in rows]], [r["keys"] for r in rows], [r["counts"] for r in rows],
+    arrays = SortedArrays(least[[r.part for r in rows]], same.keys if same else [r["keys"] for r in rows], [r["counts"] for r in rows],
                           "u4", np.cumsum(sizes) - sizes)
     return arrays, np.sum([r.stats for r in rows], axis=0) if rows else np.zeros(5, np.int64)
 
@@ -164,55 +179,95 @@ def _discounts(stats: np.ndarray) -> np.ndarray:
     return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, .05, .05, .05], [0, .95, 1.9, 2.9])
 
 
+@dataclass
+class Runs:
+    """Runs of one length. Each counts as often as it occurs if no longer ones are
+    kept or a text begins with it, else by the different words before it. For each
+    context, the total of these counts and the share left to unseen runs."""
+
+    counts: SortedArrays
+    totals: SortedArrays
+    left: SortedArrays
+    discounts: np.ndarray
+
+
 @dataclass
 class LanguageModel:
-    """Counts of words, of pairs, of the different words before each word, and for
-    each word as a context its total and the share left to unseen pairs."""
+    """Counts of words, of the different words before each word, and of runs of two
+    words and more."""
 
     words: SortedArrays
-    pairs: SortedArrays
+    runs: list[Runs]
     endings: SortedArrays
-    totals: SortedArrays
-    left: SortedArrays
     tokens: int
     vocabulary: int
-    pair_discounts: np.ndarray
     ending_discounts: np.ndarray
     ending_total: int
     ending_left: float
 
+    @property
+    def pairs(self) -> SortedArrays:
+        return self.runs[0].counts
+
     def score(self, hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token its count, its log10 probability after the word before it,
+        """For each token its count, its log10 probability after the words before it,
         and that of a smoothed model of single words."""
         counts, places = self.words.find(hashes)
         base = np.log10((counts + 0.1) / (self.tokens + 0.1 * (self.vocabulary + 1)))
-        keys = _pair_keys(places, lengths)
-        before = (keys >> T.U64(32)).astype(T.U64)
         ends = self.endings.find((places + 1).astype(T.U64))[0].astype(float)
-        single = (ends - self.ending_discounts[np.minimum(ends, 3).astype(int)]) / max(self.ending_total, 1)
-        single += self.ending_left / (self.vocabulary + 1)
-        pairs = self.pairs.find(keys)[0].astype(float)
-        totals, left = self.totals.find(before)[0].astype(float), self.left.find(before)[0]
-        seen = totals > 0
-        pairs = (pairs - self.pair_discounts[np.minimum(pairs, 3).astype(int)]) / np.maximum(totals, 1)
-        return counts, np.log10(np.where(seen, pairs + left * single, single)), base
+        chance = (ends - self.ending_discounts[np.minimum(ends, 3).astype(int)]) / max(self.ending_total, 1)
+        chance += self.ending_left / (self.vocabulary + 1)
+        shorter, bits = places, _word_bits(self.vocabulary)
+        for n, runs in enumerate(self.runs):
+            keys = _run_keys(shorter, places, lengths, bits, 0 if n else self.vocabulary + 1)
+            found, shorter = runs.counts.find(keys)
+            context, found = keys >> bits, found.astype(float)
+            totals, left = runs.totals.find(context)[0].astype(float), runs.left.find(context)[0]
+            longer = (found - runs.discounts[np.minimum(found, 3).astype(int)]) / np.maximum(totals, 1)
+            chance = np.where(totals > 0, longer + left * chance, chance)
+        return counts, np.log10(chance), base
+
+
+def _word_bits(vocabulary: int) -> np.uint64:
+    """Bits of a key that hold its last word: none, one of the vocabulary, or the start of a text."""
+    return T.U64((vocabulary + 1).bit_length())
 
 
-def _pair_keys(places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Key of each token with the one before it: both places plus 1. A text begins
-    after the place 2**32 - 1, an unknown word has 0."""
-    before = np.concatenate([[0], places[:-1] + 1]).astype(T.U64)
-    before[np.cumsum(lengths) - lengths] = 2 ** 32 - 1
-    return (before << T.U64(32)) | (places + 1).astype(T.U64)
+def _run_keys(shorter: np.ndarray, places: np.ndarray, lengths: np.ndarray, bits: np.uint64, start: int) -> np.ndarray:
+    """Key of the run that ends with each token: the place of the shorter run that
+    ends before it, and its own, both plus 1. Unknown ones have 0, and a text begins
+    after ``start``."""
+    before = np.concatenate([[0], shorter[:-1] + 1]).astype(T.U64)
+    before[np.cumsum(lengths) - lengths] = start
+    return (before << bits) | (places + 1).astype(T.U64)
 
 
-def train(docs: DataFrame) -> LanguageModel:
-    """Count ``docs`` (``id``, ``text``) and store the model.
+def _without_first(keys: np.ndarray, shorter: list[SortedArrays], bits: np.uint64) -> np.ndarray:
+    """Keys of the runs without their first word. ``shorter`` has all shorter runs, from pairs on."""
+    last = keys & ((T.U64(1) << bits) - T.U64(1))
+    if not shorter:
+        return last
+    context = _without_first(shorter[-1].at((keys >> bits).astype(np.int64) - 1), shorter[:-1], bits)
+    if len(shorter) > 1:
+        context = (shorter[-2].find(context)[1] + 1).astype(T.U64)
+    return (context << bits) | last
+
+
+def _begins_text(keys: np.ndarray, shorter: list[SortedArrays], bits: np.uint64, start: int) -> np.ndarray:
+    """Whether each run begins where a text does."""
+    context = keys >> bits
+    return _begins_text(shorter[-1].at(context.astype(np.int64) - 1), shorter[:-1], bits, start) if shorter else context == start
+
+
+def train(docs: DataFrame, order: int = 2) -> LanguageModel:
+    """Count ``docs`` (``id``, ``text``) and store the model, with runs of up to ``order`` words.
 
     Words are cut at white space and A-Z are lower-cased; every text ends with one
-    more token. Null and empty texts have that token only. The vocabulary must have
-    fewer than 2**32 - 2 words.
+    more token. Null and empty texts have that token only. ``order`` is at least 2. The
+    number of different words times that of runs of ``order`` - 1 words must be below 2**62.
     """
+    if order < 2:
+        raise ValueError("order must be at least 2")
     spark = docs.sparkSession
     folder = job_folder(spark, "language-model")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -229,41 +284,71 @@ def train(docs: DataFrame) -> LanguageModel:
 
     least = spread(1 << 64)
     words, stats = _sum_counts(count(lambda hashes, _: hashes, least), least, folder)
-    tokens, vocabulary = int(stats[0]), int(words.before[-1] + len(_mapped(words.keys[-1], "u8"))) if words.keys else 0
-
-    least = spread(vocabulary + 1) << T.U64(32)  # so that no context is in two files
-    pairs, stats = _sum_counts(count(lambda hashes, lengths: _pair_keys(words.find(hashes)[1], lengths), least), least, folder)
-    discounts = _discounts(stats)
-
-    # From the files of pairs: contexts with their totals, and how many contexts each word ends.
-    ending_least = spread(vocabulary + 1)
-    files = spark.createDataFrame(list(enumerate(zip(pairs.keys, pairs.values))), "part int, files struct<keys:string, counts:string>")
-
-    def endings(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                ends = _mapped.__wrapped__(row["files"]["keys"], "u8") & T.U64(2 ** 32 - 1)
-                yield _packed(*np.unique(ends, return_counts=True), ending_least)
-
-    def contexts(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                keys = _mapped.__wrapped__(row["files"]["keys"], "u8") >> T.U64(32)
-                counts = np.asarray(_mapped.__wrapped__(row["files"]["counts"], "u4"), np.int64)
-                first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-                totals = np.add.reduceat(counts, first)
-                left = np.add.reduceat(discounts[np.minimum(counts, 3)], first)
-                yield pa.RecordBatch.from_pylist([{
-                    "part": row["part"], "first": int(keys[0]), "keys": _save(folder, keys[first]), "n": len(first),
-                    "totals": _save(folder, totals), "left": _save(folder, left / totals)}])
-
-    files = files.repartition(max(1, len(pairs.keys)), "part")
-    ends, stats = _sum_counts(files.mapInArrow(endings, PACKED), ending_least, folder)
+    tokens, vocabulary = int(stats[0]), len(words)
+    bits, start = _word_bits(vocabulary), vocabulary + 1
+
+    def keys_after(shorter: list[SortedArrays]) -> Callable:
+        def keys_of(hashes, lengths):
+            places = words.find(hashes)[1]
+            keys = _run_keys(places, places, lengths, bits, start)
+            for runs in shorter:
+                keys = _run_keys(runs.find(keys)[1], places, lengths, bits, 0)
+            return keys[keys >> bits > 0]  # the first words of a text end no long runs
+        return keys_of
+
+    found, sums, leasts = [], [], []
+    for n in range(2, order + 1):
+        leasts.append(spread(len(found[-1]) + 1 if found else vocabulary + 2) << bits)  # so that no context is in two files
+        runs, stats = _sum_counts(count(keys_after(list(found)), leasts[-1]), leasts[-1], folder)
+        found.append(runs)
+        sums.append(stats)
+
+    def from_files(runs: SortedArrays, of_file: Callable, schema: str) -> DataFrame:
+        def run(batches):
+            for batch in batches:
+                for row in batch.to_pylist():
+                    yield of_file(row["part"], _mapped.__wrapped__(row["files"]["keys"], "u8"),
+                                  _mapped.__wrapped__(row["files"]["counts"], "u4"))
+        files = spark.createDataFrame(list(enumerate(zip(runs.keys, runs.values))), "part int, files struct<keys:string, counts:string>")
+        return files.repartition(max(1, len(runs.keys)), "part").mapInArrow(run, schema)
+
+    def endings(shorter: list[SortedArrays], least: np.ndarray) -> Callable:
+        return lambda _, keys, counts: _packed(*np.unique(_without_first(keys, shorter, bits), return_counts=True), least)
+
+    def beginnings(shorter: list[SortedArrays], least: np.ndarray) -> Callable:
+        def of_file(_, keys, counts):
+            first = _begins_text(keys, shorter, bits, start)
+            return _packed(keys[first], counts[first], least)
+        return of_file
+
+    def contexts(discounts: np.ndarray) -> Callable:
+        def of_file(part, keys, counts):
+            keys, counts = keys >> bits, np.asarray(counts, np.int64)
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            totals = np.add.reduceat(counts, first)
+            left = np.add.reduceat(discounts[np.minimum(counts, 3)], first)
+            return pa.RecordBatch.from_pylist([{
+                "part": part, "first": int(keys[0]), "keys": _save(folder, keys[first]), "n": len(first),
+                "totals": _save(folder, totals), "left": _save(folder, left / totals)}])
+        return of_file
+
+    levels = []
+    for n, runs in enumerate(found):
+        stats = sums[n]
+        if n + 1 < len(found):
+            packed = from_files(found[n + 1], endings(found[:n + 1], leasts[n]), PACKED).unionByName(
+                from_files(runs, beginnings(found[:n], leasts[n]), PACKED))
+            runs, stats = _sum_counts(packed, leasts[n], folder, same=runs)
+        discounts = _discounts(stats)
+        rows = sorted(from_files(runs, contexts(discounts), "part long, first long, keys string, n long, totals string, left string").collect())
+        levels.append(Runs(runs, *_context_arrays(rows), discounts))
+
+    least = spread(vocabulary + 1)
+    ends, stats = _sum_counts(from_files(found[0], endings([], least), PACKED), least, folder)
     ending_discounts = _discounts(stats)
     some = np.array([0, *stats[1:3], (vocabulary - stats[1] - stats[2])], float)
-    rows = sorted(files.mapInArrow(contexts, "part long, first long, keys string, n long, totals string, left string").collect())
     return LanguageModel(
-        words, pairs, ends, *_context_arrays(rows), tokens, vocabulary, discounts, ending_discounts, int(stats[0]),
+        words, levels, ends, tokens, vocabulary, ending_discounts, int(stats[0]),
         float(some @ ending_discounts / stats[0]) if stats[0] else 1.0)
 
 
@@ -302,7 +387,7 @@ def held_out():
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document by a model of all documents not held out."""
     docs = table(spark, data_dir, "documents").select(F.col("doc_id").cast("long").alias("id"), "text")
-    model = train(docs.where(~held_out()))
+    model = train(docs.where(~held_out()), ORDER)
     return score_texts(docs, model).select(
         F.col("id").alias("doc_id"), held_out().alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -62,6 +62,54 @@ def test_scores_equal_brute_force(spark, monkeypatch):
     assert sum(r.score for r in got.values()) > sum(r.base_score for r in got.values())
 
 
+def brute_runs(train, test, order):
+    """Scores by runs of up to ``order`` words, with dictionaries."""
+    runs = {n: Counter() for n in range(2, order + 1)}
+    tokens_of = lambda t: ["<s>", *t.lower().split(), "</s>"]
+    for tokens in map(tokens_of, train):
+        for n in runs:
+            runs[n].update(tuple(tokens[i:i + n]) for i in range(len(tokens) - n + 1))
+    counts = {order: runs[order], 1: Counter(r[1:] for r in runs[2])}
+    for n in range(2, order):
+        counts[n] = Counter(r[1:] for r in runs[n + 1])
+        counts[n].update({r: c for r, c in runs[n].items() if r[0] == "<s>"})
+    discounts, totals, left = {}, Counter(), Counter()
+    for n, of in counts.items():
+        discounts[n] = lm._discounts(np.array([0, *[sum(c == k for c in of.values()) for k in (1, 2, 3, 4)]]))
+        for r, c in of.items():
+            totals[r[:-1]] += c
+            left[r[:-1]] += discounts[n][min(c, 3)]
+
+    def chance(run):
+        if not run:
+            return 1 / (len(counts[1]) + 1)
+        less = chance(run[1:])
+        if run[:-1] not in totals:
+            return less
+        c, total = counts[len(run)][run], totals[run[:-1]]
+        return (c - discounts[len(run)][min(c, 3)]) / total + left[run[:-1]] / total * less
+
+    return [sum(math.log10(chance(tuple(tokens[max(0, i - order + 1):i + 1]))) for i in range(1, len(tokens)))
+            for tokens in map(tokens_of, test)]
+
+
+def test_longer_runs_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(lm, "PART_TOKENS", 300)
+    texts = corpus()
+    train, test = texts[:250], [*texts[250:], "", "unseen words w1 W2 w3"]
+    frame = lambda rows: spark.createDataFrame(list(enumerate(rows)), "id long, text string")
+    for order in (3, 4):
+        got = {r.id: r.score for r in lm.score_texts(frame(test), lm.train(frame(train), order)).collect()}
+        assert np.allclose([got[i] for i in range(len(test))], brute_runs(train, test, order), rtol=0, atol=1e-6)
+
+
+def test_documents_are_scored_by_more_than_pairs(spark, tmp_path):
+    texts = ["a x b", "c x d"] * 40
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    scores = [r.score for r in lm.document_scores(spark, str(tmp_path)).collect()]
+    assert min(scores) > -0.45  # after x alone, b and d are equally likely
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "id long, text string")
     model = lm.train(empty)
