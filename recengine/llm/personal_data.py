@@ -29,8 +29,8 @@ FORMATS = {
 IDENTIFIER = re.compile(r"(?<!\S)\S*[0-9@]\S*(?!\S)")  # what a context may reveal
 LEAST_DIGITS = 5  # of an identifier without @
 
-ROUNDS = 3
-LEAST_SEEDS = 5  # different known identifiers that a pattern must hold
+ROUNDS = 3  # at least; more as long as they reveal identifiers
+LEAST_KNOWN = 5  # different known or trusted identifiers that a pattern must hold
 CONFIDENCE = 0.8
 
 
@@ -113,28 +113,31 @@ def learn_identifiers(seen: DataFrame) -> DataFrame:
     ``seen`` has ``value``, ``pattern`` and ``kind`` (null for a value of no known
     format), one row for each place and pattern. A pattern's confidence for a kind
     is the mean confidence of its different values, with one doubtful value added;
-    a value's is the chance that not all of its patterns are wrong. Returns
+    a value's is the chance that not all of its patterns are wrong. Each round takes
+    its patterns from the known identifiers and those trusted so far. Returns
     ``value`` and ``kind`` of values that reach ``CONFIDENCE``.
     """
     edges = stored(seen.groupBy("pattern", "value").agg(F.max("kind").alias("kind")), "identifier-contexts")
-    sizes = edges.groupBy("pattern").agg(F.count("*").alias("n"))
-    seeds = edges.where("kind is not null").select("pattern", "value", "kind")
-    rich = seeds.groupBy("pattern", "kind").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
-    rich = stored(rich.join(sizes, "pattern"), "identifier-patterns")
+    sizes = stored(edges.groupBy("pattern").agg(F.count("*").alias("n")), "identifier-patterns")
+    seeds = stored(edges.where("kind is not null").groupBy("pattern", "kind").agg(
+        F.count("*").alias("sure"), F.count("*").cast("double").alias("confidence")), "identifier-seeds")
     unknown = edges.where("kind is null").select("pattern", "value")
-    trusted = None
-    for _ in range(ROUNDS):
-        patterns = rich.select("pattern", "kind", "seeds", "n")
+    trusted, revealed, done = None, 0, 0
+    while True:
+        held = seeds
         if trusted is not None:
-            gained = unknown.join(trusted, "value").groupBy("pattern", "kind").agg(F.sum("confidence").alias("gained"))
-            patterns = patterns.join(gained, ["pattern", "kind"], "left")
-        else:
-            patterns = patterns.withColumn("gained", F.lit(0.0))
-        score = (F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / (F.col("n") + 1)
+            held = seeds.unionByName(unknown.join(trusted, "value").select(
+                "pattern", "kind", (F.col("confidence") >= CONFIDENCE).cast("long").alias("sure"), "confidence"))
+        patterns = (held.groupBy("pattern", "kind").agg(F.sum("sure").alias("sure"), F.sum("confidence").alias("confidence"))
+                    .where(F.col("sure") >= LEAST_KNOWN).join(sizes, "pattern"))
+        score = F.col("confidence") / (F.col("n") + 1)
         trusted = stored(
             unknown.join(patterns.select("pattern", "kind", score.alias("score")), "pattern")
             .groupBy("value", "kind").agg((1 - F.exp(F.sum(F.log1p(-F.col("score"))))).alias("confidence")),
             "identifier-confidence")
+        before, revealed, done = revealed, trusted.where(F.col("confidence") >= CONFIDENCE).count(), done + 1
+        if done >= ROUNDS and revealed <= before:
+            break
     best = trusted.where(F.col("confidence") >= CONFIDENCE).groupBy("value").agg(
         F.max_by("kind", F.struct("confidence", -F.col("kind"))).alias("kind"))
     return best

@@ -38,5 +38,16 @@ def test_contexts_reveal_other_identifiers(spark):
     assert all(len(spans[i]) == 1 for i in range(60))
 
 
+def test_learned_identifiers_reveal_further_contexts(spark):
+    """The phone and member numbers are made up for the test."""
+    rows = [f"w{i} please call me at +1 555 010 {1000 + i} or write, w{i * 7}" for i in range(60)]
+    rows += [f"so please call me at 555-010-7777{i} or write soon" for i in range(8)]
+    rows += [f"your member number is 555-010-7777{i} on our list" for i in range(8)]
+    rows += ["your member number is 555-010-99999 on our list", "the total of 555-010-88888 is due"]
+    got = find_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    spans = {r.id: [tuple(s) for s in r.spans] for r in got}
+    assert spans[76] == [(22, 3, 35)] and spans[77] == []
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
