@@ -5,13 +5,14 @@ bytes of smallest hash in it. Equal windows have equal anchors, so only stretche
 of text whose anchor occurs again are compared, anchor by anchor. Their suffixes
 are sorted in two stages: those smaller than their successors directly, the rest
 in one scan over the buckets of first bytes. Neighbours in that order whose common
-prefix is long enough are repeats.
+prefix is long enough are repeats. Where very many stretches have one anchor, Spark
+counts the digests of their windows instead, so that no task holds them all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
+from hashlib import blake2b, sha256
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ LENGTH = 400
 ANCHOR = 100
 BLOCK = 1 << 20  # bytes hashed at once
 SORTED = 1 << 20  # bytes of text whose suffixes are sorted together, unless one anchor has more
+MANY = 10_000  # stretches around one anchor from which on windows are counted by digest
 
 
 def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -157,6 +159,12 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "key", "n_bytes", "sha256", "runs"])
 
 
+def _stretches(windows: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Start and end of the bytes that some windows cover, in order."""
+    for run in np.split(windows, np.flatnonzero(np.diff(windows) > LENGTH) + 1):
+        yield int(run[0]), int(run[-1]) + LENGTH
+
+
 RUN = "struct<anchor:long, place:long, first:long, last:long>"
 
 
@@ -175,9 +183,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def flush(pieces):
         rows = []
         for (key, first), windows in repeated_windows(pieces):
-            breaks = np.flatnonzero(np.diff(windows) > LENGTH) + 1
-            for run in np.split(windows, breaks):
-                rows.append((key, first + int(run[0]), first + int(run[-1]) + LENGTH))
+            rows += [(key, first + start, first + end) for start, end in _stretches(windows)]
         return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(3)], ["key", "start", "end"])
 
     now, pieces, size = None, {}, 0
@@ -195,6 +201,40 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush(pieces)
 
 
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digest of every window of different pieces."""
+    for batch in batches:
+        for whole, piece, n in zip(*(batch.column(c).to_pylist() for c in ("whole", "piece", "n"))):
+            found = [blake2b(piece[i:i + LENGTH], digest_size=16).digest() for i in range(len(piece) - LENGTH + 1)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([whole] * len(found), pa.binary()), pa.array(range(len(found)), pa.int32()),
+                 pa.array(found, pa.binary()), pa.array([n] * len(found), pa.int64())], ["whole", "at", "digest", "n"])
+
+
+def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [(whole, *x) for whole, at in zip(batch.column("whole").to_pylist(), batch.column("windows").to_pylist())
+                for x in _stretches(np.array(at))]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.binary(), pa.int64(), pa.int64()))], ["whole", "from", "to"])
+
+
+def count_windows(pieces: DataFrame) -> DataFrame:
+    """Repeated bytes of pieces (``key``, ``first``, ``piece``), however many have one anchor.
+
+    Equal pieces are taken once. Only aggregates with partial sums and joins that
+    can be split meet the frequent windows.
+    """
+    pieces = stored(pieces.select("key", "first", F.unhex(F.sha2("piece", 256)).alias("whole"), "piece"), "passage-common-pieces")
+    different = pieces.groupBy("whole").agg(F.first("piece").alias("piece"), F.count("*").alias("n"))
+    windows = stored(different.mapInArrow(_digests, "whole binary, at int, digest binary, n long"), "passage-windows")
+    again = windows.groupBy("digest").agg(F.sum("n").alias("n")).where("n > 1").select("digest")
+    covered = (windows.join(again, "digest").groupBy("whole").agg(F.sort_array(F.collect_list("at")).alias("windows"))
+               .mapInArrow(_covered, "whole binary, from long, to long"))
+    return pieces.select("key", "first", "whole").join(covered, "whole").select(
+        "key", (F.col("first") + F.col("from")).alias("start"), (F.col("first") + F.col("to")).alias("end"))
+
+
 def _key():
     return F.xxhash64("text", F.octet_length("text"))
 
@@ -207,7 +247,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     null text is empty). The second has ``key`` and ``spans``, the repeated stretches as
     an array of ``start`` and ``end`` in bytes, for each different text that has any.
     Equal texts are compared once; each counts as a repeat of the others. A task
-    holds the different stretches (some 550 bytes each) around one anchor.
+    holds at most ``MANY`` stretches (some 550 bytes each) around one anchor.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     docs = docs.withColumn("key", _key())
@@ -219,15 +259,23 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.count("*").alias("copies"), F.min("id").alias("id"), F.first("n_bytes").alias("n_bytes"))
     runs = rows.select("key", F.explode("runs").alias("run")).select("key", "run")
     again = (runs.groupBy(F.col("run.anchor").alias("anchor"))
-             .agg(F.min("key").alias("a"), F.max("key").alias("b"), F.min("run.place").alias("c"), F.max("run.place").alias("d"))
-             .where("a <> b or c <> d").select("anchor"))
+             .agg(F.min("key").alias("a"), F.max("key").alias("b"), F.min("run.place").alias("c"), F.max("run.place").alias("d"),
+                  (F.count("*") > MANY).alias("many"))
+             .where("a <> b or c <> d").select("anchor", "many"))
     shared = (runs.withColumn("anchor", F.col("run.anchor")).join(again, "anchor")
-              .groupBy("key").agg(F.collect_set("run").alias("runs")))
+              .groupBy("key").agg(F.collect_set(F.when(~F.col("many"), F.col("run"))).alias("runs"),
+                                  F.collect_set(F.when(F.col("many"), F.col("run"))).alias("common")))
     shared = stored(shared.join(texts, "key"), "passage-candidates")
-    pieces = (with_key_in(docs, shared, "key").join(shared.select("key", "id", "runs"), ["key", "id"])
-              .mapInArrow(_cut_pieces, "anchor long, key long, first long, piece binary"))
-    found = (pieces.repartition("anchor").sortWithinPartitions("anchor")
+
+    def pieces(runs: str) -> DataFrame:
+        some = shared.where(F.size(runs) > 0).select("key", "id", F.col(runs).alias("runs"))
+        return (with_key_in(docs, some, "key").join(some, ["key", "id"])
+                .mapInArrow(_cut_pieces, "anchor long, key long, first long, piece binary"))
+
+    found = (pieces("runs").repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(_compare, "key long, start long, end long"))
+    if not shared.where(F.size("common") > 0).isEmpty():
+        found = found.unionByName(count_windows(pieces("common")))
     copied = texts.where("copies > 1").select("key", F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end"))
     spans = found.unionByName(copied).groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     merged = F.expr("""

@@ -41,6 +41,26 @@ def test_removal_equals_brute_force(spark, tmp_path):
     assert [got[i] for i in range(len(texts))] == brute(texts)
 
 
+def test_common_passages_are_not_compared_in_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rp, "MANY", 10)
+    counted, count = [], rp.count_windows
+
+    def count_windows(pieces):
+        counted.append(pieces.groupBy("anchor").count().agg({"count": "min"}).first()[0])
+        return count(pieces)
+
+    monkeypatch.setattr(rp, "count_windows", count_windows)
+    rng = random.Random(9)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    common = text(1200)
+    texts = [text(rng.randrange(300, 700)) + common[rng.randrange(3) * 30:] + text(500) for _ in range(40)] + [text(900), common]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256)
+           for r in rp.deduplicated_passages(spark, str(tmp_path)).collect()}
+    assert [got[i] for i in range(len(texts))] == brute(texts)
+    assert len(counted) == 1 and counted[0] > 10
+
+
 def test_suffix_order_and_anchors(monkeypatch):
     rng = np.random.default_rng(1)
     for letters in (1, 2, 5):
