@@ -46,6 +46,16 @@ def test_paraphrases_without_the_rarest_words_are_found(spark):
     assert {(r.id, r.item_id) for r in got} == {(n, n) for n in range(20)}
 
 
+def test_copies_of_long_items_are_found(spark):
+    rng = random.Random(7)
+    text = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
+    items = [text(190) for _ in range(40)]
+    docs = [(n, " ".join(text(150) + item + text(150))) for n, item in enumerate(items)]
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], "item_id long, text string")
+    got = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {(r.id, r.item_id) for r in got} == {(n, n) for n in range(40)}
+
+
 def test_common_subsequence():
     a = lambda s: np.array([ord(c) for c in s])
     assert common_subsequence(a("abcbdab"), a("bdcaba")) == 4
