@@ -235,6 +235,12 @@ def count_windows(pieces: DataFrame) -> DataFrame:
         "key", (F.col("first") + F.col("from")).alias("start"), (F.col("first") + F.col("to")).alias("end"))
 
 
+def _join_one(docs: DataFrame, chosen: DataFrame, id_col: str) -> DataFrame:
+    """Join on ``key`` and the id, which may be null."""
+    chosen = chosen.withColumnsRenamed({"key": "_key", id_col: "_id"})
+    return docs.join(chosen, (F.col("key") == F.col("_key")) & F.col(id_col).eqNullSafe(F.col("_id"))).drop("_key", "_id")
+
+
 def _key():
     return F.xxhash64("text", F.octet_length("text"))
 
@@ -269,7 +275,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def pieces(runs: str) -> DataFrame:
         some = shared.where(F.size(runs) > 0).select("key", "id", F.col(runs).alias("runs"))
-        return (with_key_in(docs, some, "key").join(some, ["key", "id"])
+        return (_join_one(with_key_in(docs, some, "key"), some, "id")
                 .mapInArrow(_cut_pieces, "anchor long, key long, first long, piece binary"))
 
     found = (pieces("runs").repartition("anchor").sortWithinPartitions("anchor")
@@ -304,7 +310,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     one = rows.join(spans, "key").groupBy("key").agg(F.min("id").alias("doc_id"))
     texts = with_key_in(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), one, "doc_id")
     texts = texts.withColumn("key", _key())
-    kept = texts.join(one, ["doc_id", "key"]).dropDuplicates(["key"]).join(spans, "key").mapInArrow(_remove, "key long, kept_sha256 string")
+    kept = _join_one(texts, one, "doc_id").dropDuplicates(["key"]).join(spans, "key").mapInArrow(_remove, "key long, kept_sha256 string")
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
     return (rows.join(spans.select("key", removed.alias("removed"), F.size("spans").alias("n")), "key", "left")
             .join(kept, "key", "left")

@@ -61,6 +61,17 @@ def test_common_passages_are_not_compared_in_one_task(spark, tmp_path, monkeypat
     assert len(counted) == 1 and counted[0] > 10
 
 
+def test_texts_without_ids_are_compared(spark, tmp_path):
+    rng = random.Random(4)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    common, copy = text(600), text(500)
+    texts = [text(100) + common, common + text(200), copy, copy, text(450)]
+    rows = list(zip([1, None, None, None, None], texts))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = [(r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rp.deduplicated_passages(spark, str(tmp_path)).collect()]
+    assert sorted(got) == sorted(brute(texts))
+
+
 def test_suffix_order_and_anchors(monkeypatch):
     rng = np.random.default_rng(1)
     for letters in (1, 2, 5):
