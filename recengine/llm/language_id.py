@@ -64,40 +64,45 @@ class LanguageModel:
         return [self.languages[i] for i in best], np.clip(scores[np.arange(len(texts)), best], 0, 1).astype(float)
 
 
-def fit(seen: np.ndarray, languages: list[str], landmarks: int = LANDMARKS) -> LanguageModel:
-    """Fit a model to presence vectors and their languages; the first ones are landmarks."""
+def fit(packed: np.ndarray, languages: list[str], landmarks: int = LANDMARKS) -> LanguageModel:
+    """Fit a model to presence vectors, eight columns a byte, and their languages.
+
+    The first vectors are the landmarks.
+    """
     names = sorted(set(languages))
     wanted = np.array([[language == name for name in names] for language in languages], float)
-    marks = seen[:landmarks]
-    among, to_marks = kernel(marks, marks).astype(float), kernel(seen, marks).astype(float)
-    curve = to_marks.T @ to_marks + RIDGE * len(seen) * among + 1e-9 * len(seen) * np.eye(len(marks))
-    alpha = np.linalg.solve(curve, to_marks.T @ wanted)
-    unit = marks / np.sqrt(np.maximum(marks.sum(axis=1), 1))[:, None]
-    return LanguageModel(names, (unit.T @ alpha).astype(np.float32))
+    marks = np.unpackbits(packed[:landmarks], axis=1).astype(np.float32)
+    to_marks = np.vstack([kernel(np.unpackbits(packed[i:i + BATCH], axis=1), marks) for i in range(0, len(packed), BATCH)]).astype(float)
+    curve = to_marks.T @ to_marks + len(packed) * (RIDGE * to_marks[:landmarks] + 1e-9 * np.eye(len(marks)))
+    alpha = np.linalg.solve(curve, to_marks.T @ wanted) / np.sqrt(np.maximum(marks.sum(axis=1), 1))[:, None]
+    return LanguageModel(names, marks.T @ alpha.astype(np.float32))
 
 
 def fit_languages(docs: DataFrame, most: int = SAMPLE) -> LanguageModel | None:
     """Fit a model to at most ``most`` of the texts with a language, whole texts.
 
-    ``docs`` has ``doc_id``, ``text`` and ``lang``. Rare languages are taken whole
-    before common ones get more than an equal share. The driver receives 8 KB a text.
-    Nothing is returned if no text has a language.
+    ``docs`` has ``doc_id``, ``text`` and ``lang``. Languages have equal shares, and
+    rarer ones are taken whole. The driver receives 8 KB a text. Nothing is returned
+    if no text has a language.
     """
-    known = docs.where("lang is not null and text is not null").select("text", "lang", F.xxhash64("doc_id", "lang").alias("order"))
+    order = F.xxhash64("doc_id", "lang").alias("order")
+    known = docs.where("lang is not null and text is not null")
     counts = known.groupBy("lang").count()
     share = most / max(counts.count(), 1)
     place = F.pmod("order", F.lit(1 << 30)) / (1 << 30)
-    sample = known.join(counts, "lang").where(place * F.col("count") < share).orderBy("order").limit(most).select("text", "lang", "order")
+    chosen = (known.select("lang", order).join(counts, "lang").where(place * F.col("count") < share)
+              .select("order").distinct().orderBy("order").limit(most))
+    sample = known.select("text", "lang", order).join(F.broadcast(chosen), "order", "left_semi")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = [np.packbits(ngram_presence(t)).tobytes() for t in as_bytes(batch, "text")]
             yield pa.RecordBatch.from_arrays([pa.array(seen, pa.binary()), batch["lang"], batch["order"]], ["seen", "lang", "order"])
 
-    rows = sample.mapInArrow(run, "seen binary, lang string, order long").orderBy("order", "lang", "seen").toArrow()
+    rows = sample.mapInArrow(run, "seen binary, lang string, order long").orderBy("order", "lang", "seen").limit(most).toArrow()
     if not rows.num_rows:
         return None
-    seen = np.unpackbits(np.frombuffer(b"".join(rows["seen"].to_pylist()), np.uint8).reshape(rows.num_rows, -1), axis=1)
+    seen = np.frombuffer(b"".join(rows["seen"].to_pylist()), np.uint8).reshape(rows.num_rows, -1)
     return fit(seen, rows["lang"].to_pylist())
 
 
