@@ -105,7 +105,8 @@ def activity_histogram(clean: DataFrame, user_clip: int = 500, movie_clip: int =
 
 def cold_start_report(clean: DataFrame, catalog: DataFrame, user_threshold: int = 20,
                       movie_threshold: int = 5) -> DataFrame:
-    """Cold users and cold rated movies, plus unrated catalogue movies."""
+    """Cold users and cold rated movies, plus unrated catalogue movies. Shares are
+    null without ratings."""
     users = ratings_per_user(clean).agg(
         F.lit("user").alias("entity"), F.lit(user_threshold).alias("threshold"),
         F.count(F.lit(1)).alias("n_total"),
@@ -121,7 +122,7 @@ def cold_start_report(clean: DataFrame, catalog: DataFrame, user_threshold: int
     movies = attach_row(movies, unrated)
     out = users.unionByName(movies)
     return out.select("entity", F.col("threshold").cast("int"), "n_total", "n_cold",
-                      (F.lit(100.0) * F.col("n_cold") / F.col("n_total")).alias("pct_cold"),
+                      F.try_divide(F.lit(100.0) * F.col("n_cold"), F.col("n_total")).alias("pct_cold"),
                       "n_unrated_catalogue")
 
 

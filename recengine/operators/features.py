@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recengine.functions import bigrams, genre_terms, strip_space, word_tokens
@@ -42,14 +42,33 @@ def enriched_catalog(catalog: DataFrame, tags: DataFrame, min_users: int = MIN_T
             .withColumn("features", strip_space(F.concat_ws(" ", "genres_clean", "tags_text"))))
 
 
+def filled_catalog(stored: DataFrame) -> DataFrame:
+    """A stored catalogue with every column of the enriched one.
+
+    Missing text columns are derived from the genres or empty; ``movieId``, ``title``
+    and ``genres`` stay as stored, and are null where the table lacks them.
+    """
+    def column(name: str, default: Column) -> Column:
+        return F.col(name) if name in stored.columns else default
+
+    genres = column("genres", F.lit(None).cast("string"))
+    genres_clean = column("genres_clean", F.coalesce(F.regexp_replace(genres, r"\|", " "), F.lit("")))
+    return stored.select(
+        column("movieId", F.lit(None)).cast("long").alias("movieId"), column("title", F.lit(None)).cast("string").alias("title"),
+        genres.alias("genres"), genres_clean.alias("genres_clean"),
+        F.coalesce(column("tags_text", F.lit("")), F.lit("")).alias("tags_text"),
+        strip_space(F.coalesce(column("features", genres_clean), F.lit(""))).alias("features"))
+
+
 def tag_coverage(enriched: DataFrame, kept: DataFrame) -> DataFrame:
-    """Number and percent of movies with tag text, and the kept (movie, tag) pairs."""
+    """Number and percent of movies with tag text, and the kept (movie, tag) pairs.
+    The percentage is null for an empty catalogue."""
     m = enriched.agg(F.count(F.lit(1)).alias("n_movies"),
                      F.count_if(F.col("tags_text") != "").alias("n_with_tags"))
     p = kept.agg(F.count(F.lit(1)).alias("n_tag_pairs"))
     return attach_row(m, p).select(
         "n_movies", "n_with_tags",
-        (F.lit(100.0) * F.col("n_with_tags") / F.col("n_movies")).alias("pct_with_tags"),
+        F.try_divide(F.lit(100.0) * F.col("n_with_tags"), F.col("n_movies")).alias("pct_with_tags"),
         "n_tag_pairs")
 
 

@@ -20,13 +20,14 @@ MIN_QUERY_CHARS = 2
 
 
 def recs_coverage(recs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Distinct recommended movies over catalogue size, in percent (2 decimals)."""
+    """Distinct recommended movies over catalogue size, in percent (2 decimals);
+    the percentage is null for an empty catalogue."""
     r = recs.agg(F.countDistinct("movieId").alias("n_recommended"),
                  F.countDistinct("userId").alias("n_users"))
     c = catalog.agg(F.count(F.lit(1)).alias("n_catalogue"))
     row = attach_row(r, c)
     return row.select("n_recommended", "n_catalogue",
-                      F.round(F.lit(100.0) * F.col("n_recommended") / F.col("n_catalogue"), 2)
+                      F.round(F.try_divide(F.lit(100.0) * F.col("n_recommended"), F.col("n_catalogue")), 2)
                       .alias("coverage_pct"), "n_users")
 
 

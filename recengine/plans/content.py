@@ -37,6 +37,26 @@ def movie_features_export(spark: SparkSession, data_dir: str, min_users: int = F
     return out
 
 
+def read_catalog(spark: SparkSession, root: str, data_dir: str | None = None) -> DataFrame:
+    """The catalogue for content jobs: the enriched one last published under ``root``,
+    else the clean plain one of ``data_dir``, else no rows. Columns that the table
+    lacks are filled. Only reads, and builds nothing from raw tags."""
+    path = sinks.latest_version(spark, root, "movies_enriched")
+    if path:
+        return FT.filled_catalog(spark.read.parquet(path))
+    if data_dir and sinks.exists(spark, f"{data_dir.rstrip('/')}/movie_catalog.parquet"):
+        return FT.filled_catalog(inputs.clean_catalog(spark, data_dir, False))
+    return spark.createDataFrame([], schemas.ENRICHED_CATALOG_SCHEMA)
+
+
+def load_catalog(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """The enriched catalogue as published, which is done first if nothing is there yet."""
+    root = output_root(spark, out_root, data_dir)
+    if not sinks.latest_version(spark, root, "movies_enriched"):
+        movie_features_export(spark, data_dir, out_root=root)
+    return read_catalog(spark, root, data_dir)
+
+
 ENRICHED_CTE = r"""kept AS (
   SELECT movieId, tag FROM clean_tags WHERE movieId IN (SELECT movieId FROM clean_catalog)
   GROUP BY movieId, tag HAVING count(*) >= 3),
@@ -74,6 +94,8 @@ def tag_enrichment_coverage(spark: SparkSession, data_dir: str,
                            FT.kept_tags(tags, catalog, min_users))
 
 
+LOAD_CATALOG_SQL = MOVIE_FEATURES_EXPORT_SQL
+
 TAG_ENRICHMENT_COVERAGE_SQL = with_clean("""
 SELECT count(*)::BIGINT AS n_movies, count(*) FILTER (WHERE tags_text <> '')::BIGINT AS n_with_tags,
        100.0 * count(*) FILTER (WHERE tags_text <> '') / count(*) AS pct_with_tags,

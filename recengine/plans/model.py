@@ -45,9 +45,7 @@ def trained(spark: SparkSession, data_dir: str, settings: A.AlsSettings = A.AlsS
     ratings, split 80/20 by a seeded hash. The split is written out first, so
     the model and every later evaluation read the same materialised rows.
     """
-    files = spark.read.parquet(f"{data_dir.rstrip('/')}/movie_ratings.parquet").select(F.xxhash64(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("state"))
-    state = files.agg(F.count("*"), F.sum(F.col("state").cast("decimal(38,0)"))).first()
+    state = sinks.files_state(spark, f"{data_dir.rstrip('/')}/movie_ratings.parquet")
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), state, settings, min_ratings)
     if key not in _MODELS:
         clean = inputs.clean_ratings(spark, data_dir)
@@ -167,9 +165,11 @@ def read_model_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_metrics(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Train and export the model, then read its metrics record back."""
-    als_train_export(spark, data_dir, out_root=out_root)
-    return read_model_metrics(spark, output_root(spark, out_root, data_dir))
+    """The metrics record of the last export; the model is trained first only if there is none."""
+    root = output_root(spark, out_root, data_dir)
+    if not sinks.latest_version(spark, root, "model_metrics"):
+        als_train_export(spark, data_dir, out_root=root)
+    return read_model_metrics(spark, root)
 
 
 def baseline_rmse(spark: SparkSession, data_dir: str, min_ratings: int = MIN_RATINGS,

@@ -15,7 +15,7 @@ from recengine.streaming import ratings as R
 
 
 def _paths(spark: SparkSession, data_dir: str, name: str, out_root: str | None) -> tuple[str, str]:
-    root = output_root(spark, out_root, data_dir)
+    root = output_root(spark, out_root, data_dir, growing=True)
     return f"{root}/streams/{name}/data", f"{root}/streams/{name}/checkpoint"
 
 

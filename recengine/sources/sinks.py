@@ -12,6 +12,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 VERSION_COL = "version"
@@ -24,6 +25,14 @@ def new_version() -> str:
     return f"{stamp}{int((now % 1) * 1e6):06d}-{uuid.uuid4().hex[:8]}"
 
 
+def files_state(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of all files under ``path``, which may
+    hold wildcards. Lists the files without reading them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    row = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{row[0]}-{row[1]}"
+
+
 def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet",
             sort_within: list[str] | None = None) -> str:
     """Write ``df`` as a new version of output ``name`` under ``root``.
@@ -37,6 +46,12 @@ def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet",
     return path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of this name, on any storage Spark reads."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
 def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the newest version of output ``name`` whose write was completed."""
     base = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}")
@@ -48,7 +63,7 @@ def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     return done[-1].toString() if done else None
 
 
-def read_latest(spark: SparkSession, root: str, name: str, schema: StructType,
+def read_latest(spark: SparkSession, root: str, name: str, schema: StructType | str,
                 fmt: str = "parquet") -> DataFrame:
     """Read the newest completed version of output ``name``, which may be empty.
 
