@@ -2,7 +2,7 @@
 
 Used for item-item similarity, scores of a favourite movie or of a request's
 profile against the catalogue, factor-model scores, and user-user rating
-cosine (all users, or the first candidates of target users). A join of
+cosine. A join of
 both sides on term would emit every pair of movies sharing a frequent term
 (a genre covers half the catalogue), so the work is blocked instead:
 
@@ -10,7 +10,8 @@ both sides on term would emit every pair of movies sharing a frequent term
   each block in one co-group, so every task holds one chunk and one block.
   C and B follow the number of input rows (about ``QUERY_ROWS`` rows per chunk
   and ``ITEM_ROWS`` per block), so each row is copied B or C times and the
-  copies grow with the data, not with its square; C or B (whichever copies
+  copies grow with the product of both sides (a catalogue has a bounded size; all
+  users are compared by ``user_index`` instead); C or B (whichever copies
   the smaller side) is raised to give at least one co-group per task slot;
 * inside the task the block's postings are scored against the chunk with
   numpy (a scatter-add over matching terms, and a dense matrix product for the
@@ -58,9 +59,9 @@ def _slice(n_items: int) -> int:
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once as a table in the session's shared checkpoint folder.
 
-    The all-users cosine reads the ratings for the count that sizes the grid
-    and once for each side of the co-group; reading a stored table cuts the
-    lineage, so neither the count nor a lost executor recomputes the cleaning.
+    The input is read for the count that sizes the grid and once for each side
+    of the co-group; reading a stored table cuts the lineage, so neither the count
+    nor a lost executor recomputes it.
     """
     spark = df.sparkSession
     path = job_folder(spark, "topk-input")
@@ -273,7 +274,7 @@ def _cosine_slices(blk: _Block, min_common: int):
         yield lo, common, cos, allowed
 
 
-def _cosine_topk(k: int, min_common: int, digits: int):
+def cosine_topk(k: int, min_common: int, digits: int):
     """Local top-k users by rating cosine over the query user's movies."""
     def run(q: pd.DataFrame, it: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"qid": [], "item": [], "n_common": [], "score": []})
@@ -326,7 +327,7 @@ def _overlaps(min_common: int):
     return run
 
 
-def _replicate(query_rows: DataFrame, item_rows: DataFrame, n_chunks: int, n_blocks: int):
+def replicate(query_rows: DataFrame, item_rows: DataFrame, n_chunks: int, n_blocks: int):
     chunk = F.pmod(F.xxhash64("qid"), F.lit(n_chunks)).cast("int")
     block = F.pmod(F.xxhash64("item"), F.lit(n_blocks)).cast("int")
     every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block")
@@ -361,50 +362,6 @@ def _hot_pairs(ratings: DataFrame, hot: DataFrame, queries: DataFrame | None = N
                  F.sum(F.col("ri") * F.col("ri")).alias("other_sq")))
 
 
-def blocked_user_cosine(ratings: DataFrame, k: int, min_common: int, digits: int = 4,
-                        rows_per_chunk: int = QUERY_ROWS, rows_per_block: int = ITEM_ROWS,
-                        hot_rows: int | None = None) -> DataFrame:
-    """For every user, the k most similar other users sharing at least
-    ``min_common`` movies, by cosine over that user's movies.
-
-    ``ratings`` is (userId, movieId, rating), one row per pair. Per pair the
-    task scatter-adds the common-movie count, the dot product and the other
-    user's squared norm over the user's movies, so no pair ever becomes a row.
-    Users with more than ``hot_rows`` ratings (default: one block) would not
-    fit one co-group; their pairs are computed exactly by joins instead (at
-    most rows / hot_rows such users), and both sets compete in the final rank.
-    Returns (userId, rank, neighbor_userId, n_common, cosine).
-    """
-    ratings = stored(ratings.select("userId", "movieId", "rating"))
-    spark = ratings.sparkSession
-    hot_rows = hot_rows or rows_per_block
-    hot = bounded_broadcast(ratings.groupBy("userId").agg(F.count(F.lit(1)).alias("n"))
-                            .filter(F.col("n") > hot_rows).select("userId"))
-    normal = ratings.join(hot, "userId", "left_anti")
-    n_rows = normal.count()
-    n_chunks, n_blocks = grid(spark, n_rows, n_rows, rows_per_chunk, rows_per_block)
-
-    def side(id_name: str) -> DataFrame:
-        return normal.select(F.col("userId").alias(id_name), F.col("movieId").cast("string").alias("term"),
-                             F.col("rating").cast("double").alias("w"))
-
-    q_rows, i_rows = side("qid"), side("item")
-    local = _replicate(q_rows, i_rows, n_chunks, n_blocks).applyInPandas(
-        _cosine_topk(k, min_common, digits), "qid long, item long, n_common long, score double")
-    norms = ratings.groupBy(F.col("userId").alias("qid")).agg(
-        F.sum(F.col("rating") * F.col("rating")).alias("q_sq"))
-    den = F.sqrt("q_sq") * F.sqrt("other_sq")
-    hot_scored = (_hot_pairs(ratings, hot).filter(F.col("n_common") >= min_common)
-                  .join(norms, "qid")
-                  .select("qid", "item", "n_common",
-                          F.when(den == 0, F.lit(0.0)).otherwise(F.col("dot") / den).alias("score")))
-    w = Window.partitionBy("qid").orderBy(F.round("score", digits).desc(), F.col("item").asc())
-    return (local.unionByName(hot_scored)
-            .withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .select(F.col("qid").alias("userId"), F.col("rank").cast("int"),
-                    F.col("item").alias("neighbor_userId"), "n_common", F.col("score").alias("cosine")))
-
-
 def overlapping_users(ratings: DataFrame, targets: DataFrame, min_common: int,
                       rows_per_chunk: int = QUERY_ROWS, rows_per_block: int = ITEM_ROWS,
                       hot_rows: int | None = None) -> DataFrame:
@@ -436,7 +393,7 @@ def overlapping_users(ratings: DataFrame, targets: DataFrame, min_common: int,
              q_rows.select(F.lit("q").alias("side")).unionByName(i_rows.select(F.lit("i").alias("side")))
              .groupBy("side").count().collect()}
     n_chunks, n_blocks = grid(spark, sizes.get("q", 0), sizes.get("i", 0), rows_per_chunk, rows_per_block)
-    local = _replicate(q_rows, i_rows, n_chunks, n_blocks).applyInPandas(
+    local = replicate(q_rows, i_rows, n_chunks, n_blocks).applyInPandas(
         _overlaps(min_common), "qid long, item long, n_common long, score double")
     norms = mine.groupBy(F.col("userId").alias("qid")).agg(
         F.sum(F.col("rating") * F.col("rating")).alias("q_sq"))

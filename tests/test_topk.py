@@ -1,8 +1,13 @@
-"""Blocked top-k: the grid and the hot-user path do not change results."""
+"""Blocked comparisons: neither the grid nor an index changes results."""
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from recengine.operators.topk import blocked_user_cosine, grid
+from recengine.operators import user_index
+from recengine.operators.common import bounded_broadcast
+from recengine.operators.topk import grid, overlapping_users
+from recengine.operators.user_index import nearest_of_all_users
 from recengine.plans import inputs
 from tests.oracle import data_dir
 
@@ -13,13 +18,20 @@ def _rows(df):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_hot_users_by_join_equal_blocked(spark, folder):
+def test_index_by_rare_movies_equals_comparing_all(spark, folder, monkeypatch):
     clean = inputs.clean_ratings(spark, data_dir(folder)).select("userId", "movieId", "rating")
-    plain = blocked_user_cosine(clean, 15, 5)
-    # Every user above 40 ratings takes the join path; small chunks and blocks
-    # spread the rest over many co-groups.
-    split = blocked_user_cosine(clean, 15, 5, rows_per_chunk=7_000, rows_per_block=3_000, hot_rows=40)
-    assert _rows(split) == _rows(plain)
+    plain = _rows(nearest_of_all_users(clean, 15, 5, active=1_000_000))
+    assert plain == _rows(nearest_of_all_users(clean, 15, 5, active=300))
+    # Small parts: movies with many users are split on both sides.
+    monkeypatch.setattr(user_index, "ITEM_ROWS", 2_000)
+    monkeypatch.setattr(user_index, "QUERY_ROWS", 1_000)
+    assert plain == _rows(nearest_of_all_users(clean, 15, 5, active=20))
+
+
+def test_no_neighbours(spark):
+    few = spark.createDataFrame([(1, 1, 3.0), (2, 1, 3.0)], "userId long, movieId long, rating double")
+    assert nearest_of_all_users(few, 15, 5).count() == nearest_of_all_users(few.limit(0), 15, 5).count() == 0
+    assert _rows(nearest_of_all_users(few, 15, 1, active=1)) == [(1, 1, 2, 1, 1.0), (2, 1, 1, 1, 1.0)]
 
 
 def test_grid_grows_with_rows_and_fills_slots(spark):
@@ -30,13 +42,26 @@ def test_grid_grows_with_rows_and_fills_slots(spark):
     assert (chunks, blocks) == (max(10, -(-slots // 10)), 10)
 
 
-@pytest.mark.parametrize("hot_rows", [None, 30])
-def test_overlaps_equal_join(spark, hot_rows):
-    from pyspark.sql import functions as F
+def target_pairs(clean: DataFrame, targets: DataFrame) -> DataFrame:
+    """(userId, other_userId, n_common, dot, other_sq, target_sq) for every target
+    and every other user sharing at least one movie, over the target's movies."""
+    t_rows = (clean.join(targets.select("userId").distinct(), "userId", "left_semi")
+              .select(F.col("userId").alias("tid"), "movieId", F.col("rating").alias("rt")))
+    t_norm = t_rows.groupBy("tid").agg(F.sum(F.col("rt") * F.col("rt")).alias("target_sq"))
+    others = clean.select(F.col("userId").alias("uid"), "movieId", F.col("rating").alias("ru"))
+    pairs = (others.join(bounded_broadcast(t_rows), "movieId")
+             .filter(F.col("uid") != F.col("tid"))
+             .groupBy("tid", "uid")
+             .agg(F.count(F.lit(1)).alias("n_common"),
+                  F.sum(F.col("rt") * F.col("ru")).alias("dot"),
+                  F.sum(F.col("ru") * F.col("ru")).alias("other_sq")))
+    return (pairs.join(bounded_broadcast(t_norm), "tid")
+            .select(F.col("tid").alias("userId"), F.col("uid").alias("other_userId"),
+                    "n_common", "dot", "other_sq", "target_sq"))
 
-    from recengine.operators.neighbors import target_pairs
-    from recengine.operators.topk import overlapping_users
 
+@pytest.mark.parametrize("hot_rows", [None, 30])
+def test_overlaps_equal_join(spark, hot_rows):
     folder = data_dir("sf0.01")
     clean = inputs.clean_ratings(spark, folder)
     targets = inputs.tables(spark, folder).profile_targets()
