@@ -18,6 +18,7 @@ from recengine.operators import features as FT
 from recengine.operators import neighbors as N
 from recengine.operators import serving as S
 from recengine.operators.common import attach_row
+from recengine.operators.factor_hashing import hashed_neighbours
 from recengine.operators.topk import blocked_topk
 from recengine.plans import inputs
 from recengine.plans.content import favorites_of
@@ -194,7 +195,8 @@ def knn_users_lsh(spark: SparkSession, data_dir: str, k_neighbours: int = 5, k:
     user factors) that the target has not rated, by votes then mean rating."""
     model, _, _ = trained(spark, data_dir)
     targets = inputs.tables(spark, data_dir).profile_targets()
-    nb = A.lsh_neighbours(model, targets, k_neighbours)
+    factors = model.userFactors.select(F.col("id").cast("bigint").alias("userId"), F.col("features").alias("factors"))
+    nb = hashed_neighbours(factors, targets, k_neighbours)
     return N.neighbour_picks(nb, inputs.clean_ratings(spark, data_dir),
                              inputs.clean_catalog(spark, data_dir), k)
 

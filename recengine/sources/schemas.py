@@ -75,6 +75,12 @@ ENRICHED_CATALOG_SCHEMA = StructType([
     StructField("features", StringType()),
 ])
 
+RECEIPT_SCHEMA = StructType([
+    StructField("userId", LongType()),
+    StructField("source", StringType()),
+    StructField("n_deleted", LongType()),
+])
+
 METRICS_SCHEMA = StructType([
     StructField("rmse", DoubleType()),
     StructField("coverage_pct", DoubleType()),

@@ -50,6 +50,15 @@ def test_factor_tables(spark, folder, factors):
     assert all(len(v) == 20 and all(math.isfinite(x) for x in v) for v in table.values())
 
 
+def test_users_without_factors_get_no_list(spark, folder, factors):
+    unknown = inputs.clean_ratings(spark, folder).select("userId").distinct().where(
+        ~F.col("userId").isin([i for k, i in factors[0] if k == "user"]))
+    assert unknown.count() > 0
+    fitted, _, _ = model.trained(spark, folder)
+    lists = model.A.top_unseen(fitted, unknown, inputs.clean_ratings(spark, folder), inputs.clean_catalog(spark, folder))
+    assert lists.count() == 0
+
+
 def test_predictions_are_held_out_and_accurate(spark, folder, factors, popular):
     table, _ = factors
     _, train, _ = model.trained(spark, folder)
