@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from recengine.llm.common import stored, table
 
 SLICES = 12  # bits of the shuffle order that divide a leaf's documents
+FEW_LEAVES = 100_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -98,7 +99,7 @@ def mix_sources(docs: DataFrame, levels: list[str], weights: dict[tuple[str, ...
     leaves = stored(leaves.select(*named, "full", "rest"), "mixture-leaves")
 
     # The documents of the last pass are those up to a certain place in its order.
-    order = lambda c: F.xxhash64(F.lit(seed), F.col("full"), F.col(c))
+    order = lambda c, full="full": F.xxhash64(F.lit(seed), F.col(full), F.col(c))
     part = F.shiftright("order", 64 - SLICES)
     last = sizes.join(leaves.where("rest >= 1"), named).withColumn("order", order("_id")).withColumn("part", part)
     parts = last.groupBy(*named, "part").agg(F.sum("tokens").alias("tokens"), F.first("rest").alias("rest"))
@@ -109,12 +110,14 @@ def mix_sources(docs: DataFrame, levels: list[str], weights: dict[tuple[str, ...
     cuts = (last.join(parts, [*named, "part"])
             .withColumn("before", F.col("before") + F.coalesce(F.sum("tokens").over(inside), F.lit(0)))
             .where("before < rest").groupBy(*named).agg(F.max("order").alias("cut")))
-    plan = leaves.join(cuts, named, "left")
+    plan = stored(leaves.join(cuts, named, "left").withColumnsRenamed({c: f"_{c}" for c in ("full", "rest", "cut")}), "mixture-plan")
+    if plan.count() <= FEW_LEAVES:  # then the documents need no shuffle
+        plan = F.broadcast(plan)
     words = F.coalesce(F.col(text_col).rlike(WORD), F.lit(False))
     copies = F.when(~words, 1).otherwise(
-        F.coalesce("full", F.lit(0)) + F.coalesce((order(id_col) <= F.col("cut")).cast("int"), F.lit(0)))
+        F.coalesce("_full", F.lit(0)) + F.coalesce((order(id_col, "_full") <= F.col("_cut")).cast("int"), F.lit(0)))
     return docs.join(plan, named, "left").withColumn("copies", copies.cast("int")).where(
-        "copies > 0").drop(*named, "full", "rest", "cut")
+        "copies > 0").drop(*named, "_full", "_rest", "_cut")
 
 
 #: Relative weights of the collections, of the languages in each, and of one source that is used less.

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import islice, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,15 @@ from recengine.llm.common import stored, table
 
 KINDS = ("email", "ip", "card", "phone")
 FORMATS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(?:\.[0-9]+){3}"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+# An e-mail address is searched for from its @, so that long words cost no more than others.
+LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 IDENTIFIER = re.compile(r"(?<!\S)\S*[0-9@]\S*(?!\S)")  # what a context may reveal
+NEAR = 60  # characters beside an identifier that form its context
 LEAST_DIGITS = 5  # of an identifier without @
 
 ROUNDS = 3  # at least; more as long as they reveal identifiers
@@ -51,23 +55,36 @@ def _holds(kind: str, match: str) -> bool:
     return kind != "phone" or 10 <= len(_digits(match)) <= 15
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    free, at = 0, text.find("@")
+    while at >= 0:
+        before = text[free:at]
+        start = free + len(before.rstrip(LOCAL_PART))
+        domain = DOMAIN.match(text, at + 1) if start < at else None
+        if domain:
+            yield start, domain.end()
+        free = domain.end() if domain else at + 1
+        at = text.find("@", free)
+
+
 def known_formats(text: str) -> list[tuple[int, int, int]]:
     """(start, place of the kind in ``KINDS``, end) of all matches, in order.
 
     Matches of one kind do not overlap; one that fails its check is passed over.
     """
-    found = []
+    found = [(start, 0, end) for start, end in _emails(text)]
     for i, kind in enumerate(KINDS):
-        if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
+        if kind == "email" or kind == "phone" and "+" not in text:
             continue
         found += [(m.start(), i, m.end()) for m in FORMATS[kind].finditer(text) if _holds(kind, m[0])]
     return sorted(found)
 
 
 def _context(text: str, start: int, end: int) -> list[tuple[str, ...]]:
-    """Patterns: two words before; one before and one after; two after."""
-    before = re.findall(r"\S+", text[max(0, start - 60):start].lower())[-2:]
-    after = re.findall(r"\S+", text[end:end + 60].lower())[:2]
+    """Patterns: two words before; one before and one after; two after. Of a very long
+    word, only the part within ``NEAR`` characters counts."""
+    before = text[max(0, start - NEAR):start].lower().split()[-2:]
+    after = text[end:end + NEAR].lower().split()[:2]
     return [x for x in (("<", *before), ("|", *before[-1:], *after[:1]), (">", *after)) if len(x) == 3]
 
 
@@ -97,7 +114,8 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 start = m.start() + m[0].find(word)
                 while at < len(spans) and spans[at][2] <= start:
                     at += 1
-                taken = any(s < start + len(word) and e > start for s, _, e in spans[at:at + 4])
+                near = takewhile(lambda span: span[0] < start + len(word), islice(spans, at, None))
+                taken = any(e > start for _, _, e in near)
                 if word and not taken and ("@" in word or len(_digits(word)) >= LEAST_DIGITS):
                     places.append((start, start + len(word), None))
             others.append([{"start": s, "end": e, "kind": k, "value": _number(text[s:e].lower()),

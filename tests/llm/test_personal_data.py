@@ -1,3 +1,6 @@
+import random
+import re
+import time
 from hashlib import sha256
 
 from recengine.llm.personal_data import KINDS, find_personal_data, known_formats, personal_data
@@ -13,6 +16,28 @@ def test_known_formats():
     assert known_formats("") == [] and known_formats("9" * 100_000 + ".1.1.1") == []
 
 
+def test_addresses_equal_the_plain_patterns():
+    """Made-up strings of the characters that addresses are built from."""
+    rng = random.Random(3)
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+    ip = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+    for _ in range(20_000):
+        text = "".join(rng.choice("a1.-_@ 2é") for _ in range(rng.randrange(30)))
+        got = [(k, s, e) for s, k, e in known_formats(text) if k < 2]
+        want = [(0, *m.span()) for m in email.finditer(text)]
+        want += [(1, *m.span()) for m in ip.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+        assert sorted(got) == sorted(want), text
+
+
+def test_very_long_words(spark):
+    """Made-up words of a million characters take seconds."""
+    texts = ["9" * 1_000_000, "a" * 1_000_000, "a@" * 500_000, "1." * 500_000, "+" + "(" * 1_000_000, "x1 " * 300_000, "a" * 1_000_000 + "@b.example"]
+    start = time.time()
+    got = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert time.time() - start < 120
+    assert {r.id: len(r.known) for r in got if r.id in (0, 1, 2, 6)} == {0: 0, 1: 0, 2: 0, 6: 1}
+
+
 def test_counts_and_digests(spark, tmp_path):
     """All addresses are made up for the test."""
     rows = [(1, "me@a.example, 1.2.3.4 and you@b.example"), (2, None)]

@@ -44,9 +44,9 @@ def test_shortages_go_to_siblings_first(spark):
 
 
 def test_documents_fill_their_budgets(spark):
-    rows = [(i, " ".join(["w"] * (1 + i % 5)), ["en", "de", None][i % 3], "k") for i in range(900)]
-    rows += [(900, None, "en", "k"), (901, " ", "de", "k")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, tokens string")
+    rows = [(i, " ".join(["w"] * (1 + i % 5)), ["en", "de", None][i % 3], "k", "k", "k", "k") for i in range(900)]
+    rows += [(900, None, "en", "k", "k", "k", "k"), (901, " ", "de", "k", "k", "k", "k")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, tokens string, full string, rest string, cut string")
     got = mix_sources(docs, ["lang"], {("en",): 6, ("de",): 3, ("",): 1}, epochs=2)
     assert got.columns == [*docs.columns, "copies"]
     words = F.coalesce(F.size(F.split("text", " ")), F.lit(0)) * F.col("copies")
