@@ -110,18 +110,21 @@ def title_search(searches: DataFrame, catalog: DataFrame) -> DataFrame:
     """Case-insensitive literal fragment match of titles for a batch of searches.
 
     Titles are indexed by their lower-cased character bigrams; each search joins
-    the index on the first bigram of its lower-cased fragment (an equi-join, not
-    a product of searches and titles), and candidates are then confirmed by a
-    literal containment test. Results per search: matches in movieId order,
+    the index on the bigram of its lower-cased fragment that the fewest titles hold
+    (an equi-join, not a product of searches and titles), and candidates are then
+    confirmed by a literal containment test. Results per search: matches in movieId order,
     the first ``max_results`` (10 when null).
     """
     valid = (searches.filter(search_problem().isNull())
              .select("search_id", F.lower("q").alias("lq"),
                      F.coalesce("max_results", F.lit(DEFAULT_N)).alias("limit")))
-    valid = valid.withColumn("gram", F.substring("lq", 1, 2))
     titles = catalog.select("movieId", "title", "genres", F.lower("title").alias("lt"))
     index = titles.select("movieId", "lt", F.explode(char_bigrams(F.col("lt"))).alias("gram"))
-    hits = (valid.join(index, "gram")
+    held_by = index.groupBy("gram").agg(F.count("*").alias("held_by"))
+    rarest = (valid.select("search_id", F.explode(char_bigrams(F.col("lq"))).alias("gram")).join(held_by, "gram", "left")
+              .groupBy("search_id").agg(F.min(F.struct(F.coalesce("held_by", F.lit(0)), "gram")).alias("least"))
+              .select("search_id", "least.gram"))
+    hits = (valid.join(rarest, "search_id").join(index, "gram")
             .filter(F.instr(F.col("lt"), F.col("lq")) > 0)
             .select("search_id", "limit", "movieId"))
     w = Window.partitionBy("search_id").orderBy("movieId")
