@@ -2,7 +2,8 @@
 
 Spark counts words, then runs of two words, of three and so on: each run is known
 by the place of the shorter run it continues and its last word. The model is a set of
-sorted arrays in the shared job folder, each file holding one range of keys.
+sorted arrays in the shared job folder, each file holding one range of keys by
+their lower bits, with an index of the upper ones, and counts below 255 in one byte.
 Workers map these files into memory, so all workers of a machine share one copy
 and read only the pages they need. A file system that cannot be mapped is copied
 to an unnamed temporary file first.
@@ -10,6 +11,7 @@ to an unnamed temporary file first.
 
 from __future__ import annotations
 
+import mmap
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -30,6 +32,7 @@ PART_TOKENS = 2_000_000  # tokens whose counts share a file, on average
 BATCH_TOKENS = 1_000_000  # tokens handled at once
 END = T.mix(np.array([1], T.U64))  # the token after the last word
 UNKNOWN = -1
+MAPPED_FILES = 8192  # files that a worker keeps mapped; Linux allows some 65,000 maps a process
 ORDER = 3  # words in the longest runs that documents are scored with
 
 
@@ -37,78 +40,175 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri) if "://" in uri or uri.startswith("file:") else (fs.LocalFileSystem(), uri)
 
 
-def _save(folder: str, array: np.ndarray) -> str:
-    """Write an array to a new file; a repeated task writes another one."""
+def _save(folder: str, **arrays: np.ndarray) -> str:
+    """Write arrays to a new file; a repeated task writes another one."""
+    lists = [pa.LargeListArray.from_arrays(pa.array([0, len(a)], pa.int64()), pa.array(a)) for a in arrays.values()]
+    batch = pa.RecordBatch.from_arrays(lists, list(arrays))
     system, path = _open(folder)
     system.create_dir(path)
     name = uuid.uuid4().hex
-    with system.open_output_stream(f"{path}/{name}") as out:
-        out.write(np.ascontiguousarray(array).tobytes())
+    with system.open_output_stream(f"{path}/{name}") as out, pa.ipc.new_file(out, batch.schema) as writer:
+        writer.write_batch(batch)
     return f"{folder}/{name}"
 
 
-@lru_cache(maxsize=None)
-def _mapped(uri: str, dtype: str) -> np.ndarray:
+@lru_cache(maxsize=MAPPED_FILES)
+def _mapped(uri: str) -> dict[str, np.ndarray]:
+    """The arrays of a file, mapped into memory."""
     system, path = _open(uri)
-    if system.get_file_info(path).size == 0:
-        return np.empty(0, dtype)
     if isinstance(system, fs.LocalFileSystem):
-        return np.memmap(path, dtype, "r")
-    copy = tempfile.TemporaryFile()
-    with system.open_input_stream(path) as source:
-        while block := source.read(1 << 24):
-            copy.write(block)
-    copy.flush()
-    return np.memmap(copy, dtype, "r")
+        file = open(path, "rb")
+    else:
+        file = tempfile.TemporaryFile()
+        with system.open_input_stream(path) as source:
+            while block := source.read(1 << 24):
+                file.write(block)
+        file.flush()
+    with file:
+        data = pa.py_buffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
+    batch = pa.ipc.open_file(pa.BufferReader(data)).get_batch(0)
+    return {name: batch.column(name).values.to_numpy() for name in batch.schema.names}
+
+
+def _key_arrays(keys: np.ndarray) -> dict[str, np.ndarray]:
+    """Sorted keys, counted from the first one: their lower bits, and where the keys
+    with each value of the upper bits begin (some 16 have the same)."""
+    offsets = keys - keys[0]
+    shift = max(0, int(offsets[-1]).bit_length() - (len(keys) // 16).bit_length())
+    upper = offsets >> T.U64(shift)
+    heads = np.searchsorted(upper, np.arange(int(upper[-1]) + 2, dtype=T.U64)).astype("u4")
+    lower = offsets & T.U64((1 << shift) - 1)
+    return {"first": np.array([keys[0], shift], T.U64), "heads": heads, "lower": lower.astype("u4") if shift <= 32 else lower}
+
+
+def _all_keys(file: dict[str, np.ndarray]) -> np.ndarray:
+    first, shift = file["first"]
+    upper = np.repeat(np.arange(len(file["heads"]) - 1, dtype=T.U64), np.diff(file["heads"].astype(np.int64)))
+    return first + (upper << shift) + file["lower"]
+
+
+def _keys_at(file: dict[str, np.ndarray], at: np.ndarray) -> np.ndarray:
+    first, shift = file["first"]
+    upper = (np.searchsorted(file["heads"], at.astype("u4"), "right") - 1).astype(T.U64)
+    return first + (upper << shift) + file["lower"][at]
+
+
+def _smaller_keys(file: dict[str, np.ndarray], sought: np.ndarray) -> np.ndarray:
+    """How many keys of a file are smaller than each of ``sought``, none of which is below the first."""
+    first, shift = file["first"]
+    heads, lower = file["heads"], file["lower"]
+    offsets = sought - first
+    upper = np.minimum(offsets >> shift, T.U64(len(heads) - 1)).astype(np.int64)
+    low, high = heads[upper].astype(np.int64), heads[np.minimum(upper + 1, len(heads) - 1)].astype(np.int64)
+    wanted = offsets & ((T.U64(1) << shift) - T.U64(1))
+    open_ = np.flatnonzero(low < high)
+    while len(open_):  # halve all ranges at once
+        middle = (low[open_] + high[open_]) >> 1
+        less = lower[middle] < wanted[open_]
+        low[open_[less]] = middle[less] + 1
+        high[open_[~less]] = middle[~less]
+        open_ = open_[low[open_] < high[open_]]
+    return low
+
+
+def _count_arrays(counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Counts in one byte each; those from 255 on are listed with their places."""
+    many = np.flatnonzero(counts >= 255)
+    return {"counts": np.minimum(counts, 255).astype("u1"), "many_at": many, "many": counts[many].astype(np.int64)}
+
+
+def _counts_at(file: dict[str, np.ndarray], at: np.ndarray) -> np.ndarray:
+    counts = file["counts"][at].astype(np.int64)
+    many = np.flatnonzero(counts == 255)
+    counts[many] = file["many"][np.searchsorted(file["many_at"], at[many])]
+    return counts
 
 
 @dataclass
 class SortedArrays:
-    """Values by sorted 64-bit keys. File i has the keys from ``least[i]`` on."""
+    """Counts by sorted 64-bit keys. File i has the keys from ``least[i]`` on."""
 
     least: np.ndarray
     keys: list[str]
     values: list[str]
-    kind: str
-    before: np.ndarray  # keys in the files before each one
+    before: np.ndarray  # keys in the files before each one, and in all
 
-    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Value of each key (0 if it has none), and its place among all keys."""
-        sought, back = np.unique(wanted, return_inverse=True)
-        values, places = np.zeros(len(sought), self.kind), np.full(len(sought), UNKNOWN, np.int64)
-        cuts = np.append(np.searchsorted(sought, self.least), len(sought))
+    def _read(self, files: list[str], places: np.ndarray, read: Callable, kind: str) -> np.ndarray:
+        """What ``read`` finds in the files at some places among all keys."""
+        order = np.argsort(places, kind="stable")
+        cuts = np.searchsorted(places, self.before, sorter=order)
+        out = np.empty(len(places), kind)
         for i in np.flatnonzero(np.diff(cuts)):
-            keys = _mapped(self.keys[i], "u8")
-            if len(keys):
-                mine = slice(cuts[i], cuts[i + 1])
-                at = np.minimum(np.searchsorted(keys, sought[mine]), len(keys) - 1)
-                same = keys[at] == sought[mine]
-                values[mine] = np.where(same, _mapped(self.values[i], self.kind)[at], 0)
-                places[mine] = np.where(same, at + self.before[i], UNKNOWN)
-        return values[back], places[back]
+            mine = order[cuts[i]:cuts[i + 1]]
+            out[mine] = read(_mapped(files[i]), places[mine] - self.before[i])
+        return out
 
     def at(self, places: np.ndarray) -> np.ndarray:
         """The keys at some places."""
-        out, files = np.empty(len(places), T.U64), np.searchsorted(self.before, places, "right") - 1
-        for i in np.unique(files):
-            mine = files == i
-            out[mine] = _mapped(self.keys[i], "u8")[places[mine] - self.before[i]]
-        return out
+        return self._read(self.keys, places, _keys_at, "u8")
+
+    def counts(self, places: np.ndarray) -> np.ndarray:
+        return self._read(self.values, places, _counts_at, "i8")
+
+    def column(self, name: str, places: np.ndarray) -> np.ndarray:
+        """Other numbers stored with the counts."""
+        return self._read(self.values, places, lambda file, at: file[name][at], "f8")
+
+    def smaller(self, sought: np.ndarray) -> np.ndarray:
+        """How many keys are smaller than each of ``sought``, which is sorted."""
+        places, cuts = np.zeros(len(sought), np.int64), np.append(np.searchsorted(sought, self.least), len(sought))
+        for i in np.flatnonzero(np.diff(cuts)):
+            mine = slice(cuts[i], cuts[i + 1])
+            places[mine] = _smaller_keys(_mapped(self.keys[i]), sought[mine]) + self.before[i]
+        return places
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Count of each key (0 if it has none), and its place among all keys."""
+        sought, back = np.unique(wanted, return_inverse=True)
+        places, counts = self.smaller(sought), np.zeros(len(sought), np.int64)
+        known = np.flatnonzero(places < len(self))
+        known = known[self.at(places[known]) == sought[known]]
+        counts[known] = self.counts(places[known])
+        found = np.full(len(sought), UNKNOWN, np.int64)
+        found[known] = places[known]
+        return counts[back], found[back]
 
     def __len__(self) -> int:
-        return int(self.before[-1] + len(_mapped(self.keys[-1], "u8"))) if self.keys else 0
+        return int(self.before[-1])
+
+
+FILES = "least binary, n long, keys string, counts string"  # least: the first key, its highest byte first
+
+
+def _sorted_arrays(rows: list) -> SortedArrays:
+    """Arrays from a row for each file: first key, number of keys, files of keys and of counts."""
+    rows = sorted(rows, key=lambda r: r.least)
+    return SortedArrays(np.array([int.from_bytes(r.least, "big") for r in rows], T.U64), [r["keys"] for r in rows], [r["counts"] for r in rows],
+                        np.cumsum([0, *[r.n for r in rows]]))
 
 
 PACKED = "part int, keys binary, counts binary"
 
 
+def _to_bytes(numbers: np.ndarray) -> bytes:
+    """All lowest bytes first, then all second ones and so on: where numbers are small,
+    the rest are zeros, which the shuffle's compression takes away."""
+    return numbers.astype("<u8").view("u1").reshape(-1, 8).T.tobytes()
+
+
+def _from_bytes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, "u1").reshape(8, -1).T).view("<u8").ravel()
+
+
 def _packed(keys: np.ndarray, counts: np.ndarray, least: np.ndarray) -> pa.RecordBatch:
-    """Counts of sorted keys, a row for each file they belong to."""
+    """Counts of sorted keys, a row for each file they belong to. Keys are stored as
+    differences to the one before."""
     cuts = np.append(np.searchsorted(keys, least), len(keys))
     some = np.flatnonzero(np.diff(cuts))
     return pa.RecordBatch.from_arrays([
-        pa.array(some, pa.int32()), pa.array([keys[cuts[i]:cuts[i + 1]].tobytes() for i in some], pa.binary()),
-        pa.array([counts[cuts[i]:cuts[i + 1]].astype(np.uint32).tobytes() for i in some], pa.binary())],
+        pa.array(some, pa.int32()),
+        pa.array([_to_bytes(np.diff(keys[cuts[i]:cuts[i + 1]], prepend=T.U64(0))) for i in some], pa.binary()),
+        pa.array([_to_bytes(counts[cuts[i]:cuts[i + 1]]) for i in some], pa.binary())],
         ["part", "keys", "counts"])
 
 
@@ -128,8 +228,9 @@ def _sum_counts(packed: DataFrame, least: np.ndarray, folder: str,
     def store(part, pieces):
         keys, counts = _merge(pieces)
         sizes = np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
-        return {"part": part, "keys": "" if same else _save(folder, keys), "counts": _save(folder, counts.astype("u4")),
-                "n": len(keys), "stats": [int(counts.sum()), *sizes]}
+        file = _save(folder, **({} if same else _key_arrays(keys)), **_count_arrays(counts))
+        return {"part": part, "least": int(keys[0]).to_bytes(8, "big"), "n": len(keys), "keys": file,
+                "counts": file, "stats": [int(counts.sum()), *sizes]}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, pieces, waiting, found = None, [], 0, []
@@ -138,7 +239,7 @@ def _sum_counts(packed: DataFrame, least: np.ndarray, folder: str,
                 if row["part"] != now:
                     found += [store(now, pieces)] if pieces else []
                     now, pieces, waiting = row["part"], [], 0
-                pieces.append((np.frombuffer(row["keys"], "u8"), np.frombuffer(row["counts"], "u4")))
+                pieces.append((np.cumsum(_from_bytes(row["keys"])), _from_bytes(row["counts"])))
                 waiting += len(pieces[-1][0])
                 if waiting > 2 * PART_TOKENS and len(pieces) > 1:  # keeps memory near the number of different keys
                     pieces, waiting = [_merge(pieces)], 0
@@ -147,11 +248,10 @@ def _sum_counts(packed: DataFrame, least: np.ndarray, folder: str,
             yield pa.RecordBatch.from_pylist(found)
 
     rows = (packed.repartition(len(least), "part").sortWithinPartitions("part")
-            .mapInArrow(run, "part long, keys string, counts string, n long, stats array<long>").collect())  # a row a file
-    rows.sort(key=lambda r: r.part)
-    sizes = np.array([r.n for r in rows], np.int64)
-    arrays = SortedArrays(least[[r.part for r in rows]], same.keys if same else [r["keys"] for r in rows], [r["counts"] for r in rows],
-                          "u4", np.cumsum(sizes) - sizes)
+            .mapInArrow(run, f"part long, {FILES}, stats array<long>").collect())  # a row a file
+    arrays = _sorted_arrays(rows)
+    if same:
+        arrays.keys = same.keys
     return arrays, np.sum([r.stats for r in rows], axis=0) if rows else np.zeros(5, np.int64)
 
 
@@ -182,14 +282,29 @@ def _discounts(stats: np.ndarray) -> np.ndarray:
 @dataclass
 class Runs:
     """Runs of one length. Each counts as often as it occurs if no longer ones are
-    kept or a text begins with it, else by the different words before it. For each
-    context, the total of these counts and the share left to unseen runs."""
+    kept or a text begins with it, else by the different words before it. Contexts that
+    several runs continue have the total of these counts and the share ``left`` to
+    unseen runs; for the others both follow from their only run."""
 
     counts: SortedArrays
-    totals: SortedArrays
-    left: SortedArrays
+    contexts: SortedArrays
     discounts: np.ndarray
 
+    def after(self, contexts: np.ndarray, bits: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+        """Total count of the runs that continue each context (0 if unknown), and the share left."""
+        sought, back = np.unique(contexts, return_inverse=True)
+        totals, places = self.contexts.find(sought)
+        left, several = np.ones(len(sought)), np.flatnonzero(places != UNKNOWN)
+        left[several] = self.contexts.column("left", places[several])
+        others = np.flatnonzero(places == UNKNOWN)
+        runs = self.counts.smaller(sought[others] << bits)  # the first run that may continue it
+        others, runs = others[runs < len(self.counts)], runs[runs < len(self.counts)]
+        same = self.counts.at(runs) >> bits == sought[others]
+        others, runs = others[same], runs[same]
+        totals[others] = self.counts.counts(runs)
+        left[others] = self.discounts[np.minimum(totals[others], 3)] / totals[others]
+        return totals[back], left[back]
+
 
 @dataclass
 class LanguageModel:
@@ -214,16 +329,15 @@ class LanguageModel:
         and that of a smoothed model of single words."""
         counts, places = self.words.find(hashes)
         base = np.log10((counts + 0.1) / (self.tokens + 0.1 * (self.vocabulary + 1)))
-        ends = self.endings.find((places + 1).astype(T.U64))[0].astype(float)
-        chance = (ends - self.ending_discounts[np.minimum(ends, 3).astype(int)]) / max(self.ending_total, 1)
+        ends = self.endings.find((places + 1).astype(T.U64))[0]
+        chance = (ends - self.ending_discounts[np.minimum(ends, 3)]) / max(self.ending_total, 1)
         chance += self.ending_left / (self.vocabulary + 1)
         shorter, bits = places, _word_bits(self.vocabulary)
         for n, runs in enumerate(self.runs):
             keys = _run_keys(shorter, places, lengths, bits, 0 if n else self.vocabulary + 1)
             found, shorter = runs.counts.find(keys)
-            context, found = keys >> bits, found.astype(float)
-            totals, left = runs.totals.find(context)[0].astype(float), runs.left.find(context)[0]
-            longer = (found - runs.discounts[np.minimum(found, 3).astype(int)]) / np.maximum(totals, 1)
+            totals, left = runs.after(keys >> bits, bits)
+            longer = (found - runs.discounts[np.minimum(found, 3)]) / np.maximum(totals, 1)
             chance = np.where(totals > 0, longer + left * chance, chance)
         return counts, np.log10(chance), base
 
@@ -278,8 +392,14 @@ def train(docs: DataFrame, order: int = 2) -> LanguageModel:
 
     def count(keys_of: Callable, least: np.ndarray):
         def run(batches):
+            pieces = []
             for _, hashes, lengths in _tokens(batches):
-                yield _packed(*np.unique(keys_of(hashes, lengths), return_counts=True), least)
+                pieces.append(np.unique(keys_of(hashes, lengths), return_counts=True))
+                if sum(len(keys) for keys, _ in pieces) > PART_TOKENS:
+                    yield _packed(*_merge(pieces), least)
+                    pieces = []
+            if pieces:
+                yield _packed(*_merge(pieces), least)
         return docs.mapInArrow(run, PACKED)
 
     least = spread(1 << 64)
@@ -307,29 +427,32 @@ def train(docs: DataFrame, order: int = 2) -> LanguageModel:
         def run(batches):
             for batch in batches:
                 for row in batch.to_pylist():
-                    yield of_file(row["part"], _mapped.__wrapped__(row["files"]["keys"], "u8"),
-                                  _mapped.__wrapped__(row["files"]["counts"], "u4"))
+                    keys, counts = (_mapped.__wrapped__(row["files"][name]) for name in ("keys", "counts"))
+                    yield from of_file(_all_keys(keys), _counts_at(counts, np.arange(len(counts["counts"]))))
         files = spark.createDataFrame(list(enumerate(zip(runs.keys, runs.values))), "part int, files struct<keys:string, counts:string>")
         return files.repartition(max(1, len(runs.keys)), "part").mapInArrow(run, schema)
 
     def endings(shorter: list[SortedArrays], least: np.ndarray) -> Callable:
-        return lambda _, keys, counts: _packed(*np.unique(_without_first(keys, shorter, bits), return_counts=True), least)
+        return lambda keys, _: [_packed(*np.unique(_without_first(keys, shorter, bits), return_counts=True), least)]
 
     def beginnings(shorter: list[SortedArrays], least: np.ndarray) -> Callable:
-        def of_file(_, keys, counts):
+        def of_file(keys, counts):
             first = _begins_text(keys, shorter, bits, start)
-            return _packed(keys[first], counts[first], least)
+            return [_packed(keys[first], counts[first], least)]
         return of_file
 
     def contexts(discounts: np.ndarray) -> Callable:
-        def of_file(part, keys, counts):
-            keys, counts = keys >> bits, np.asarray(counts, np.int64)
+        def of_file(keys, counts):
+            keys = keys >> bits
             first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
             totals = np.add.reduceat(counts, first)
-            left = np.add.reduceat(discounts[np.minimum(counts, 3)], first)
-            return pa.RecordBatch.from_pylist([{
-                "part": part, "first": int(keys[0]), "keys": _save(folder, keys[first]), "n": len(first),
-                "totals": _save(folder, totals), "left": _save(folder, left / totals)}])
+            left = np.add.reduceat(discounts[np.minimum(counts, 3)], first) / totals
+            several = np.diff(first, append=len(keys)) > 1
+            if several.any():
+                keys = keys[first[several]]
+                file = _save(folder, **_key_arrays(keys), **_count_arrays(totals[several]), left=left[several])
+                yield pa.RecordBatch.from_pylist([{
+                    "least": int(keys[0]).to_bytes(8, "big"), "n": len(keys), "keys": file, "counts": file}])
         return of_file
 
     levels = []
@@ -340,8 +463,7 @@ def train(docs: DataFrame, order: int = 2) -> LanguageModel:
                 from_files(runs, beginnings(found[:n], leasts[n]), PACKED))
             runs, stats = _sum_counts(packed, leasts[n], folder, same=runs)
         discounts = _discounts(stats)
-        rows = sorted(from_files(runs, contexts(discounts), "part long, first long, keys string, n long, totals string, left string").collect())
-        levels.append(Runs(runs, *_context_arrays(rows), discounts))
+        levels.append(Runs(runs, _sorted_arrays(from_files(runs, contexts(discounts), FILES).collect()), discounts))
 
     least = spread(vocabulary + 1)
     ends, stats = _sum_counts(from_files(found[0], endings([], least), PACKED), least, folder)
@@ -352,13 +474,6 @@ def train(docs: DataFrame, order: int = 2) -> LanguageModel:
         float(some @ ending_discounts / stats[0]) if stats[0] else 1.0)
 
 
-def _context_arrays(rows: list) -> tuple[SortedArrays, SortedArrays]:
-    """Totals and remaining shares by context."""
-    least, none = np.array([r.first for r in rows], T.U64), np.zeros(len(rows), np.int64)
-    return tuple(SortedArrays(least, [r["keys"] for r in rows], [r[c] for r in rows], kind, none)
-                 for c, kind in (("totals", "i8"), ("left", "f8")))
-
-
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Score every text of ``docs`` (``id``, ``text``).
 

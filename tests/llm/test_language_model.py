@@ -116,3 +116,18 @@ def test_nothing_to_learn_from(spark):
     row = lm.score_texts(spark.createDataFrame([(1, None)], "id long, text string"), model).first()
     assert row.n_tokens == 1 and row.n_known == 0 and math.isfinite(row.score)
     assert lm.score_texts(empty, model).count() == 0
+
+
+def test_stored_arrays_give_back_keys_and_counts(tmp_path):
+    rng = np.random.default_rng(3)
+    for keys in ([7], [0, 2 ** 64 - 1], rng.integers(0, 2 ** 64, 5000, np.uint64), np.append(np.arange(3000), 2 ** 60 + np.arange(40))):
+        keys = np.unique(np.array(keys, np.uint64))
+        counts = rng.choice([1, 2, 254, 255, 256, 2 ** 40], len(keys))
+        half = [x for x in np.array_split(np.arange(len(keys)), 2) if len(x)]
+        files = [lm._save(str(tmp_path), **lm._key_arrays(keys[x]), **lm._count_arrays(counts[x])) for x in half]
+        arrays = lm.SortedArrays(keys[[x[0] for x in half]], files, files, np.cumsum([0, *map(len, half)]))
+        assert (np.concatenate([lm._all_keys(lm._mapped(f)) for f in files]) == keys).all()
+        wanted = rng.permutation(np.concatenate([keys, keys + np.uint64(1), rng.integers(0, 2 ** 64, 100, np.uint64)]))
+        known = dict(zip(keys.tolist(), zip(counts.tolist(), range(len(keys)))))
+        assert list(zip(*(x.tolist() for x in arrays.find(wanted)))) == [known.get(k, (0, lm.UNKNOWN)) for k in wanted.tolist()]
+        assert (arrays.at(arrays.find(keys)[1]) == keys).all()
