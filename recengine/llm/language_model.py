@@ -93,13 +93,15 @@ def _keys_at(file: dict[str, np.ndarray], at: np.ndarray) -> np.ndarray:
     return first + (upper << shift) + file["lower"][at]
 
 
-def _smaller_keys(file: dict[str, np.ndarray], sought: np.ndarray) -> np.ndarray:
-    """How many keys of a file are smaller than each of ``sought``, none of which is below the first."""
+def _search(file: dict[str, np.ndarray], sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many keys of a file are smaller than each of ``sought``, none of which is
+    below the first, and whether it is among them."""
     first, shift = file["first"]
     heads, lower = file["heads"], file["lower"]
     offsets = sought - first
     upper = np.minimum(offsets >> shift, T.U64(len(heads) - 1)).astype(np.int64)
-    low, high = heads[upper].astype(np.int64), heads[np.minimum(upper + 1, len(heads) - 1)].astype(np.int64)
+    low, end = heads[upper].astype(np.int64), heads[np.minimum(upper + 1, len(heads) - 1)].astype(np.int64)
+    high = end.copy()
     wanted = offsets & ((T.U64(1) << shift) - T.U64(1))
     open_ = np.flatnonzero(low < high)
     while len(open_):  # halve all ranges at once
@@ -108,7 +110,7 @@ def _smaller_keys(file: dict[str, np.ndarray], sought: np.ndarray) -> np.ndarray
         low[open_[less]] = middle[less] + 1
         high[open_[~less]] = middle[~less]
         open_ = open_[low[open_] < high[open_]]
-    return low
+    return low, (low < end) & (lower[np.minimum(low, len(lower) - 1)] == wanted)
 
 
 def _count_arrays(counts: np.ndarray) -> dict[str, np.ndarray]:
@@ -135,7 +137,7 @@ class SortedArrays:
 
     def _read(self, files: list[str], places: np.ndarray, read: Callable, kind: str) -> np.ndarray:
         """What ``read`` finds in the files at some places among all keys."""
-        order = np.argsort(places, kind="stable")
+        order = np.argsort(places, kind="stable")  # quick for sorted places
         cuts = np.searchsorted(places, self.before, sorter=order)
         out = np.empty(len(places), kind)
         for i in np.flatnonzero(np.diff(cuts)):
@@ -154,24 +156,29 @@ class SortedArrays:
         """Other numbers stored with the counts."""
         return self._read(self.values, places, lambda file, at: file[name][at], "f8")
 
-    def smaller(self, sought: np.ndarray) -> np.ndarray:
-        """How many keys are smaller than each of ``sought``, which is sorted."""
-        places, cuts = np.zeros(len(sought), np.int64), np.append(np.searchsorted(sought, self.least), len(sought))
+    def search(self, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many keys are smaller than each of ``sought``, which is sorted, and
+        whether it is among them."""
+        places, known = np.zeros(len(sought), np.int64), np.zeros(len(sought), bool)
+        cuts = np.append(np.searchsorted(sought, self.least), len(sought))
         for i in np.flatnonzero(np.diff(cuts)):
             mine = slice(cuts[i], cuts[i + 1])
-            places[mine] = _smaller_keys(_mapped(self.keys[i]), sought[mine]) + self.before[i]
-        return places
+            places[mine], known[mine] = _search(_mapped(self.keys[i]), sought[mine])
+            places[mine] += self.before[i]
+        return places, known
 
-    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count of each key (0 if it has none), and its place among all keys."""
+    def places(self, wanted: np.ndarray) -> np.ndarray:
+        """Place of each key among all keys."""
         sought, back = np.unique(wanted, return_inverse=True)
-        places, counts = self.smaller(sought), np.zeros(len(sought), np.int64)
-        known = np.flatnonzero(places < len(self))
-        known = known[self.at(places[known]) == sought[known]]
+        places, known = self.search(sought)
+        return np.where(known, places, UNKNOWN)[back]
+
+    def find_sorted(self, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Count of each key (0 if it has none), and its place among all keys."""
+        places, known = self.search(sought)
+        counts = np.zeros(len(sought), np.int64)
         counts[known] = self.counts(places[known])
-        found = np.full(len(sought), UNKNOWN, np.int64)
-        found[known] = places[known]
-        return counts[back], found[back]
+        return counts, np.where(known, places, UNKNOWN)
 
     def __len__(self) -> int:
         return int(self.before[-1])
@@ -290,20 +297,30 @@ class Runs:
     contexts: SortedArrays
     discounts: np.ndarray
 
-    def after(self, contexts: np.ndarray, bits: np.uint64) -> tuple[np.ndarray, np.ndarray]:
-        """Total count of the runs that continue each context (0 if unknown), and the share left."""
-        sought, back = np.unique(contexts, return_inverse=True)
-        totals, places = self.contexts.find(sought)
-        left, several = np.ones(len(sought)), np.flatnonzero(places != UNKNOWN)
+    def look_up(self, keys: np.ndarray, bits: np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For each run its count and place, the total count of the runs that continue
+        its context (0 if unknown), and the share left to unseen ones."""
+        sought, back = np.unique(keys, return_inverse=True)
+        counts, found = self.counts.find_sorted(sought)
+        contexts = sought >> bits
+        first = np.append(True, contexts[1:] != contexts[:-1])[:len(contexts)]
+        totals, left = self._after(contexts[first], bits)
+        of = (np.cumsum(first) - 1)[back]
+        return counts[back], found[back], totals[of], left[of]
+
+    def _after(self, contexts: np.ndarray, bits: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+        totals, left = np.zeros(len(contexts), np.int64), np.ones(len(contexts))
+        places, several = self.contexts.search(contexts)
+        totals[several] = self.contexts.counts(places[several])
         left[several] = self.contexts.column("left", places[several])
-        others = np.flatnonzero(places == UNKNOWN)
-        runs = self.counts.smaller(sought[others] << bits)  # the first run that may continue it
+        others = np.flatnonzero(~several)
+        runs = self.counts.search(contexts[others] << bits)[0]  # the first run that may continue it
         others, runs = others[runs < len(self.counts)], runs[runs < len(self.counts)]
-        same = self.counts.at(runs) >> bits == sought[others]
+        same = self.counts.at(runs) >> bits == contexts[others]
         others, runs = others[same], runs[same]
         totals[others] = self.counts.counts(runs)
         left[others] = self.discounts[np.minimum(totals[others], 3)] / totals[others]
-        return totals[back], left[back]
+        return totals, left
 
 
 @dataclass
@@ -327,16 +344,18 @@ class LanguageModel:
     def score(self, hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token its count, its log10 probability after the words before it,
         and that of a smoothed model of single words."""
-        counts, places = self.words.find(hashes)
+        words, back = np.unique(hashes, return_inverse=True)
+        counts, places = self.words.find_sorted(words)
         base = np.log10((counts + 0.1) / (self.tokens + 0.1 * (self.vocabulary + 1)))
-        ends = self.endings.find((places + 1).astype(T.U64))[0]
+        known, ends = np.flatnonzero(places != UNKNOWN), np.zeros(len(words), np.int64)  # places are in order, as words are
+        ends[known] = self.endings.find_sorted((places[known] + 1).astype(T.U64))[0]
         chance = (ends - self.ending_discounts[np.minimum(ends, 3)]) / max(self.ending_total, 1)
         chance += self.ending_left / (self.vocabulary + 1)
+        counts, places, base, chance = counts[back], places[back], base[back], chance[back]
         shorter, bits = places, _word_bits(self.vocabulary)
         for n, runs in enumerate(self.runs):
             keys = _run_keys(shorter, places, lengths, bits, 0 if n else self.vocabulary + 1)
-            found, shorter = runs.counts.find(keys)
-            totals, left = runs.after(keys >> bits, bits)
+            found, shorter, totals, left = runs.look_up(keys, bits)
             longer = (found - runs.discounts[np.minimum(found, 3)]) / np.maximum(totals, 1)
             chance = np.where(totals > 0, longer + left * chance, chance)
         return counts, np.log10(chance), base
@@ -363,7 +382,7 @@ def _without_first(keys: np.ndarray, shorter: list[SortedArrays], bits: np.uint6
         return last
     context = _without_first(shorter[-1].at((keys >> bits).astype(np.int64) - 1), shorter[:-1], bits)
     if len(shorter) > 1:
-        context = (shorter[-2].find(context)[1] + 1).astype(T.U64)
+        context = (shorter[-2].places(context) + 1).astype(T.U64)
     return (context << bits) | last
 
 
@@ -409,10 +428,10 @@ def train(docs: DataFrame, order: int = 2) -> LanguageModel:
 
     def keys_after(shorter: list[SortedArrays]) -> Callable:
         def keys_of(hashes, lengths):
-            places = words.find(hashes)[1]
+            places = words.places(hashes)
             keys = _run_keys(places, places, lengths, bits, start)
             for runs in shorter:
-                keys = _run_keys(runs.find(keys)[1], places, lengths, bits, 0)
+                keys = _run_keys(runs.places(keys), places, lengths, bits, 0)
             return keys[keys >> bits > 0]  # the first words of a text end no long runs
         return keys_of
 

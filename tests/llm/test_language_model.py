@@ -127,7 +127,8 @@ def test_stored_arrays_give_back_keys_and_counts(tmp_path):
         files = [lm._save(str(tmp_path), **lm._key_arrays(keys[x]), **lm._count_arrays(counts[x])) for x in half]
         arrays = lm.SortedArrays(keys[[x[0] for x in half]], files, files, np.cumsum([0, *map(len, half)]))
         assert (np.concatenate([lm._all_keys(lm._mapped(f)) for f in files]) == keys).all()
-        wanted = rng.permutation(np.concatenate([keys, keys + np.uint64(1), rng.integers(0, 2 ** 64, 100, np.uint64)]))
+        wanted = np.unique(np.concatenate([keys, keys + np.uint64(1), rng.integers(0, 2 ** 64, 100, np.uint64)]))
         known = dict(zip(keys.tolist(), zip(counts.tolist(), range(len(keys)))))
-        assert list(zip(*(x.tolist() for x in arrays.find(wanted)))) == [known.get(k, (0, lm.UNKNOWN)) for k in wanted.tolist()]
-        assert (arrays.at(arrays.find(keys)[1]) == keys).all()
+        assert list(zip(*(x.tolist() for x in arrays.find_sorted(wanted)))) == [known.get(k, (0, lm.UNKNOWN)) for k in wanted.tolist()]
+        mixed = rng.permutation(keys)
+        assert (arrays.at(arrays.places(mixed)) == mixed).all()
