@@ -22,9 +22,9 @@ from recengine.llm import text as T
 from recengine.llm.common import as_bytes, table
 
 TRAIN_DOCUMENTS = 6000  # labelled documents that the model is fitted on, at most
-REACH = 12  # words without evidence after which the chain has forgotten what came before
 WINDOW = 64  # tokens of a training sequence
 EVIDENCE = 5.0  # standard errors between toxic and other documents that make a word count
+COPY = 0.8  # part of their words that near copies among labelled documents share
 
 
 def marginals(evidence: np.ndarray, lengths: np.ndarray, stay: float) -> tuple[np.ndarray, np.ndarray]:
@@ -53,6 +53,41 @@ def marginals(evidence: np.ndarray, lengths: np.ndarray, stay: float) -> tuple[n
     return odds / (1 + odds), pairs
 
 
+def _forward(at: np.ndarray, odds: np.ndarray, n: int, neutral: float, stay: float) -> np.ndarray:
+    """Odds of the toxic tag for each of ``n`` tokens, given the tokens up to it.
+
+    Those at ``at`` have evidence ``odds``, all others ``neutral``. A step is the map
+    x -> e (1 + stay x) / (1 + x); any number of equal steps has a closed form by its
+    two fixed points, so only the tokens with evidence are taken one by one.
+    """
+    half = (neutral * stay - 1) / 2
+    root = np.sqrt(half * half + neutral)
+    high = half + root if half > 0 else neutral / (root - half)
+    low = -neutral / high
+    rate = (1 + low) / (1 + high)
+    last, states = -1, [high / low]  # before the first token the odds are 0
+    for place, own in zip(at.tolist(), odds.tolist()):
+        far = states[-1] * rate ** (place - last - 1)
+        before = (high - low * far) / (1 - far)
+        now, last = own * (1 + stay * before) / (1 + before), place
+        states.append((now - high) / (now - low))
+    marks = np.concatenate([[-1], at, [n]])
+    lengths = np.diff(marks)
+    lengths[0] -= 1
+    steps = np.arange(n) - np.repeat(marks[:-1], lengths)
+    far = np.repeat(states, lengths) * rate ** steps
+    return (high - low * far) / (1 - far)
+
+
+def chain_marginals(at: np.ndarray, odds: np.ndarray, n: int, neutral: float, stay: float) -> np.ndarray:
+    """Probability of the toxic tag for each of ``n`` tokens, of which those at ``at``
+    have evidence ``odds`` and all others ``neutral``."""
+    own = np.full(n, neutral)
+    own[at] = odds
+    both = _forward(at, odds, n, neutral, stay) * _forward(n - 1 - at[::-1], odds[::-1], n, neutral, stay)[::-1] / own
+    return both / (1 + both)
+
+
 @dataclass
 class ToxicityModel:
     """Evidence of each known word, and weights of the chain and of the score."""
@@ -64,43 +99,44 @@ class ToxicityModel:
     stay: float
     score: np.ndarray  # bias, and weights of the toxic words' log number and density
 
-    def tag(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions near evidence and their probabilities; all others are close to 0."""
-        known = np.zeros(len(hashes), bool)
+    def tag(self, hashes: np.ndarray) -> tuple[np.ndarray, float]:
+        """Probability of the toxic tag for each token, and how many more toxic tokens
+        that makes than in a text of this length without evidence."""
         place = np.searchsorted(self.words, hashes)
         place[place == len(self.words)] = 0
-        if len(self.words):
-            known = self.words[place] == hashes
-        hits = np.flatnonzero(known)
-        if not len(hits):
-            return hits, np.empty(0)
-        near = np.zeros(len(hashes) + 1, np.int32)
-        np.add.at(near, np.maximum(hits - REACH, 0), 1)
-        np.add.at(near, np.minimum(hits + REACH + 1, len(hashes)), -1)
-        at = np.flatnonzero(np.cumsum(near[:-1]) > 0)
-        lengths = np.diff(np.concatenate([[0], np.flatnonzero(np.diff(at) > 1) + 1, [len(at)]]))
-        odds = np.exp(self.base + self.scale * np.where(known[at], self.evidence[place[at]], 0))
-        return at, marginals(odds, lengths, self.stay)[0]
-
-    def document(self, chances: np.ndarray, words: int) -> float:
-        """Probability that a document with these token probabilities is toxic."""
-        return float(1 / (1 + np.exp(-self.score @ _features(chances, words))))
-
-
-def _features(chances: np.ndarray, words: int) -> np.ndarray:
-    total = float(chances.sum())
+        at = np.flatnonzero(self.words[place] == hashes) if len(self.words) else np.empty(0, np.int64)
+        neutral, none = float(np.exp(self.base)), np.empty(0, np.int64)
+        usual = chain_marginals(none, np.empty(0), len(hashes), neutral, self.stay)
+        if not len(at):
+            return usual, 0.0
+        chances = chain_marginals(at, np.exp(self.base + self.scale * self.evidence[place[at]]), len(hashes), neutral, self.stay)
+        return chances, float((chances - usual).sum())
+
+    def document(self, toxic: float, words: int) -> float:
+        """Probability that a document is toxic, by its number of toxic tokens and of all."""
+        return float(1 / (1 + np.exp(-self.score @ _features(toxic, words))))
+
+
+def _features(toxic: float, words: int) -> np.ndarray:
+    total = max(toxic, 0.0)
     return np.array([1.0, np.log1p(4 * total), np.sqrt(total / max(words, 1))])
 
 
+def _similar(one: np.ndarray, two: np.ndarray) -> bool:
+    shared = len(np.intersect1d(one, two, assume_unique=True))
+    return shared >= COPY * (len(one) + len(two) - shared)
+
+
 def fit(texts: list[bytes], labels: list[int]) -> ToxicityModel:
-    """Fit the model to labelled documents. Near copies count once."""
-    docs, toxic, seen = [], [], set()
+    """Fit the model to labelled documents. Near copies with the same label count once."""
+    docs, toxic, kept = [], [], {}
     for text, label in zip(texts, labels):
         hashes = T.words(text, letters=True)[0]
         grams = T.ngrams(hashes, min(4, len(hashes))) if len(hashes) else hashes
-        least = int(grams.min()) if len(grams) else 0
-        if least not in seen:
-            seen.add(least)
+        alike = kept.setdefault((int(grams.min()) if len(grams) else 0, int(label)), [])
+        words = np.unique(hashes)
+        if not any(_similar(words, other) for other in alike):
+            alike.append(words)
             docs.append(hashes)
             toxic.append(int(label))
     toxic = np.array(toxic, bool)
@@ -174,9 +210,9 @@ def tag_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text")
             for data in as_bytes(batch, text_col):
                 data = data or b""
                 hashes, starts, ends = T.words(data, letters=True)
-                at, chance = model.tag(hashes)
-                scores.append(model.document(chance, len(hashes)))
-                toxic = at[chance >= 0.5]
+                chances, number = model.tag(hashes)
+                scores.append(model.document(number, len(hashes)))
+                toxic = np.flatnonzero(chances >= 0.5)
                 if not len(toxic):
                     spans.append([])
                     continue

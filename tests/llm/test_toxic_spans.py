@@ -3,7 +3,7 @@ from itertools import product
 
 import numpy as np
 
-from recengine.llm.toxic_spans import fit_toxicity, marginals, tag_toxicity
+from recengine.llm.toxic_spans import chain_marginals, fit, fit_toxicity, marginals, tag_toxicity
 
 
 def test_marginals_equal_enumeration():
@@ -23,6 +23,25 @@ def test_marginals_equal_enumeration():
         at += n
 
 
+def test_marginals_of_whole_texts_with_little_evidence():
+    rng = np.random.default_rng(2)
+    for n, neutral, stay in ((1, 0.1, 3.0), (40, 1e-4, 50.0), (300, 0.02, 1.0), (300, 0.3, 0.2), (5000, 1e-5, 2000.0), (50, 2.0, 4.0)):
+        for hits in (0, 1, n // 10, n):
+            at = np.sort(rng.choice(n, hits, replace=False))
+            odds = np.exp(rng.normal(0, 3, hits))
+            whole = np.full(n, neutral)
+            whole[at] = odds
+            assert np.allclose(chain_marginals(at, odds, n, neutral, stay), marginals(whole, np.array([n]), stay)[0], rtol=1e-6, atol=1e-12)
+
+
+def test_labelled_documents_that_share_a_line_all_count():
+    """Words such as `vile` are made up for the test."""
+    line = b"this line stands in all of them "
+    texts = [line + b" ".join(b"w%d" % (i * 7 + k) for k in range(40)) + (b" vile" if i % 2 else b"") for i in range(80)]
+    model = fit(texts, [i % 2 for i in range(80)])
+    assert len(model.words) == 1
+
+
 def test_held_out_documents_and_offsets(spark):
     """Words such as `vile0` are made up for the test."""
     rng = random.Random(4)
