@@ -198,23 +198,27 @@ PACKED = "part int, keys binary, counts binary"
 
 
 def _to_bytes(numbers: np.ndarray) -> bytes:
-    """All lowest bytes first, then all second ones and so on: where numbers are small,
-    the rest are zeros, which the shuffle's compression takes away."""
-    return numbers.astype("<u8").view("u1").reshape(-1, 8).T.tobytes()
+    """The bytes that the largest number needs, as the first byte tells: all lowest
+    bytes, then all second ones and so on, which compresses well where most numbers are small."""
+    width = max(1, (int(numbers.max()).bit_length() + 7) // 8)
+    return bytes([width]) + numbers.astype("<u8").view("u1").reshape(-1, 8).T[:width].tobytes()
 
 
 def _from_bytes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, "u1").reshape(8, -1).T).view("<u8").ravel()
+    parts = np.frombuffer(data, "u1", offset=1).reshape(data[0], -1)
+    numbers = np.zeros((parts.shape[1], 8), "u1")
+    numbers[:, :data[0]] = parts.T
+    return numbers.view("<u8").ravel()
 
 
 def _packed(keys: np.ndarray, counts: np.ndarray, least: np.ndarray) -> pa.RecordBatch:
     """Counts of sorted keys, a row for each file they belong to. Keys are stored as
-    differences to the one before."""
+    differences to the one before, the first to the least key of its file."""
     cuts = np.append(np.searchsorted(keys, least), len(keys))
     some = np.flatnonzero(np.diff(cuts))
     return pa.RecordBatch.from_arrays([
         pa.array(some, pa.int32()),
-        pa.array([_to_bytes(np.diff(keys[cuts[i]:cuts[i + 1]], prepend=T.U64(0))) for i in some], pa.binary()),
+        pa.array([_to_bytes(np.diff(keys[cuts[i]:cuts[i + 1]], prepend=least[i])) for i in some], pa.binary()),
         pa.array([_to_bytes(counts[cuts[i]:cuts[i + 1]]) for i in some], pa.binary())],
         ["part", "keys", "counts"])
 
@@ -246,7 +250,7 @@ def _sum_counts(packed: DataFrame, least: np.ndarray, folder: str,
                 if row["part"] != now:
                     found += [store(now, pieces)] if pieces else []
                     now, pieces, waiting = row["part"], [], 0
-                pieces.append((np.cumsum(_from_bytes(row["keys"])), _from_bytes(row["counts"])))
+                pieces.append((least[row["part"]] + np.cumsum(_from_bytes(row["keys"])), _from_bytes(row["counts"])))
                 waiting += len(pieces[-1][0])
                 if waiting > 2 * PART_TOKENS and len(pieces) > 1:  # keeps memory near the number of different keys
                     pieces, waiting = [_merge(pieces)], 0
