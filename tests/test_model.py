@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from recengine.operators import als
 from recengine.operators import clean as C
 from recengine.plans import inputs, model
 from tests.oracle import data_dir
@@ -159,3 +160,12 @@ def test_lsh_and_comparison(spark, folder):
     cmp = model.compare_recommenders(spark, folder)
     assert cmp.filter(F.col("rank") > 3).count() == 0
     assert set(r[0] for r in cmp.select("method").distinct().collect()) <= {"history", "content", "als"}
+
+
+def test_blocks_follow_the_number_of_ratings(spark, monkeypatch):
+    """More ratings give more blocks of users and movies, not larger ones."""
+    rows = [(u, m, float((u + m) % 5)) for u in range(30) for m in range(10)]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double")
+    monkeypatch.setattr(als, "BLOCK_RATINGS", 20)
+    model = als.fit(ratings, als.AlsSettings(rank=2, max_iter=1))
+    assert model.userFactors.rdd.getNumPartitions() == model.itemFactors.rdd.getNumPartitions() == 15
