@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from recengine.operators import user_index
 from recengine.operators.common import bounded_broadcast
+from recengine.operators.neighbors import nearest_users
 from recengine.operators.topk import grid, overlapping_users
 from recengine.operators.user_index import nearest_of_all_users
 from recengine.plans import inputs
@@ -77,3 +78,10 @@ def test_overlaps_equal_join(spark, hot_rows):
 
     assert rows(got) == rows(want)
     assert len(rows(want)) > 0
+
+
+def test_nearest_users_are_scored_once(spark):
+    ratings = spark.range(60).selectExpr("id % 6 AS userId", "id div 6 AS movieId", "1D + id % 5 AS rating")
+    near = nearest_users(ratings, spark.createDataFrame([(0,), (1,)], "userId long"), n=2)
+    assert near.groupBy("userId").count().filter("count = 2").count() == 2
+    assert "Pandas" not in near._jdf.queryExecution().toString()
