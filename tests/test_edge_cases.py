@@ -98,6 +98,19 @@ def test_title_search_is_literal_and_validated(spark):
     assert rejected == {4, 6, 7, 8}
 
 
+def test_title_search_by_parts_finds_the_first_titles(spark, monkeypatch):
+    import datetime
+    monkeypatch.setattr(S, "FIRST_TITLES", 40)
+    cat = spark.createDataFrame(
+        [(i, "The End" if i == 399 else f"The {i}", None) for i in range(400)], schemas.CATALOG_SCHEMA)
+    now = datetime.datetime(2026, 1, 1)
+    searches = spark.createDataFrame(
+        [(1, "the", 30, now), (2, "THE ", None, now), (3, "end", 5, now), (4, " 39", 30, now)], schemas.TITLE_SEARCH_SCHEMA)
+    got = rows(S.title_search(searches, cat).select("search_id", "rank", "movieId"))
+    found = {1: range(30), 2: range(10), 3: [399], 4: [39, *range(390, 399)]}
+    assert got == [(s, r, m) for s, ids in found.items() for r, m in enumerate(ids, 1)]
+
+
 def test_validate_requests(spark):
     import datetime
     t = datetime.datetime(2026, 1, 1)
