@@ -81,6 +81,14 @@ def test_favorite_genres_ties_go_to_first_seen(spark):
     assert [r[2] for r in top] == [20, 10]
 
 
+def test_cleaning_takes_as_many_tasks_as_the_ratings_need(spark, monkeypatch):
+    monkeypatch.setattr(C, "TASK_ROWS", 50)
+    raw = spark.range(3000).selectExpr("id % 100 AS userId", "id AS movieId", "4D AS rating", "id AS timestamp")
+    clean = C.clean_ratings(raw)
+    assert clean.rdd.getNumPartitions() == 60
+    assert X.ratings_per_user(clean).filter("n_ratings = 30").count() == 100
+
+
 def test_title_search_is_literal_and_validated(spark):
     cat = spark.createDataFrame([
         (1, "Heat (1995)", "Action"), (2, "[REC] (2007)", "Horror"), (3, "Amélie (2001)", "Comedy"),
